@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ..config import BUCKET_MS, CHUNK_MS
 from ..functions.time import ceil_ms, floor_ms
+from ..session import materialize
 from .fill import CHUNK, forward_fill
-from .grid import time_extent, time_grid
+from .grid import time_grid
 
 
 def resample_asof(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str],
@@ -36,9 +37,12 @@ def resample_asof(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence
     order = F.struct(F.col(ts), *tie_break, *[F.col(c) for c in columns])
     latest = (df.withColumn("bucket_ms", ceil_ms(ts, every_ms))
                 .groupBy(*keys, "bucket_ms")
-                .agg(F.max_by(values, order).alias("_row")))
-    extent = time_extent(df.withColumn("_b", floor_ms(ts, every_ms)), keys, "_b")
-    grid = time_grid(extent, keys, every_ms=every_ms, chunk_ms=chunk_ms)
-    placed = grid.join(latest, [*keys, "bucket_ms"], "left")
+                .agg(F.max_by(values, order).alias("_row"),
+                     F.min(F.col(ts)).alias("_first"), F.max(F.col(ts)).alias("_last")))
+    latest = materialize(latest)
+    extent = latest.groupBy(*keys).agg(floor_ms(F.min("_first"), every_ms).alias("_lo"),
+                                       floor_ms(F.max("_last"), every_ms).alias("_hi"))
+    grid = time_grid(extent, keys, "_lo", "_hi", every_ms=every_ms, chunk_ms=chunk_ms)
+    placed = grid.join(latest.select(*keys, "bucket_ms", "_row"), [*keys, "bucket_ms"], "left")
     filled = forward_fill(placed, ["_row"], keys, "bucket_ms", chunk_ms)
     return filled.select(*keys, "bucket_ms", *[F.col("_row")[c].alias(c) for c in columns])

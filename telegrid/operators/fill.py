@@ -6,6 +6,9 @@ Instead time is cut into day-wide chunks: the fill runs inside each
 later) chunks comes from a small per-chunk summary table, filled with a
 window over chunks and joined back.  A series of a year is 365 summary
 rows, so the carry step stays tiny whatever the row volume.
+
+The summaries are aggregated from the rows before the window runs, so the
+window itself is evaluated once.
 """
 
 from __future__ import annotations
@@ -28,6 +31,10 @@ def with_chunk(df: DataFrame, order: str = "bucket_ms", chunk_ms: int = CHUNK_MS
     return df.withColumn(CHUNK, floor_ms(order, chunk_ms))
 
 
+def _known_at(c: str, order: str):
+    return F.when(F.col(c).isNotNull(), F.col(order))
+
+
 def forward_fill(df: DataFrame, columns: Sequence[str], keys: Sequence[str],
                  order: str = "bucket_ms", chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Carry each column's last non-null value forward, without limit.
@@ -41,21 +48,17 @@ def forward_fill(df: DataFrame, columns: Sequence[str], keys: Sequence[str],
     w = Window.partitionBy(*keys, CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = x.select(*others, *[F.last(c, ignorenulls=True).over(w).alias(c) for c in columns])
 
-    # The last row of each chunk holds that chunk's last known value of every
-    # column; carry the latest known one from strictly earlier chunks.
-    last_row = filled.groupBy(*keys, CHUNK).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(order)).alias("_last")
+    # Each chunk's last known value per column, then the latest of those
+    # from strictly earlier chunks.
+    last_known = x.groupBy(*keys, CHUNK).agg(
+        *[F.max_by(F.col(c), _known_at(c, order)).alias(f"_k{i}") for i, c in enumerate(columns)]
     )
     wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_row.select(
-        *keys, CHUNK,
-        *[F.last(F.col("_last")[c], ignorenulls=True).over(wc).alias(f"_carry_{i}") for i, c in enumerate(columns)],
+    carry = last_known.select(
+        *keys, CHUNK, *[F.last(f"_k{i}", ignorenulls=True).over(wc).alias(f"_c{i}") for i in range(len(columns))]
     )
     out = filled.join(carry, [*keys, CHUNK], "left")
-    return out.select(
-        *others,
-        *[F.coalesce(F.col(c), F.col(f"_carry_{i}")).alias(c) for i, c in enumerate(columns)],
-    )
+    return out.select(*others, *[F.coalesce(F.col(c), F.col(f"_c{i}")).alias(c) for i, c in enumerate(columns)])
 
 
 def interpolate(df: DataFrame, column: str, keys: Sequence[str], order: str = "bucket_ms",
@@ -69,16 +72,10 @@ def interpolate(df: DataFrame, column: str, keys: Sequence[str], order: str = "b
     x = with_chunk(df, order, chunk_ms)
     known = F.when(F.col(column).isNotNull(), F.struct(F.col(order).alias("t"), F.col(column).alias("v")))
     x = x.withColumn("_known", known)
-    base = Window.partitionBy(*keys, CHUNK)
-    fwd = base.orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bwd = base.orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = (x.withColumn("_prev", F.last("_known", ignorenulls=True).over(fwd))
-          .withColumn("_next", F.last("_known", ignorenulls=True).over(bwd))
-          .drop("_known"))
 
     ends = x.groupBy(*keys, CHUNK).agg(
-        F.max_by(F.col("_prev"), F.col(order)).alias("_last_known"),
-        F.min_by(F.col("_next"), F.col(order)).alias("_first_known"),
+        F.max_by(F.col("_known"), _known_at(column, order)).alias("_last_known"),
+        F.min_by(F.col("_known"), _known_at(column, order)).alias("_first_known"),
     )
     wk = Window.partitionBy(*keys)
     carry = ends.select(
@@ -88,6 +85,13 @@ def interpolate(df: DataFrame, column: str, keys: Sequence[str], order: str = "b
         F.last("_first_known", ignorenulls=True).over(
             wk.orderBy(F.col(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1)).alias("_cnext"),
     )
+
+    base = Window.partitionBy(*keys, CHUNK)
+    fwd = base.orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bwd = base.orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = (x.withColumn("_prev", F.last("_known", ignorenulls=True).over(fwd))
+          .withColumn("_next", F.last("_known", ignorenulls=True).over(bwd))
+          .drop("_known"))
     x = x.join(carry, [*keys, CHUNK], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_cprev"))
     nxt = F.coalesce(F.col("_next"), F.col("_cnext"))

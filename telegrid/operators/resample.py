@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..config import BUCKET_MS, CHUNK_MS
 from ..functions.encode import nan_to_null
+from ..session import materialize
 from .grid import bucketize, dense_grid
 
 
@@ -32,8 +33,11 @@ def densify(agg: DataFrame, keys: Sequence[str], fill: dict | None = None,
             every_ms: int = BUCKET_MS, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Left-join per-bucket aggregates onto the full grid of their span.
 
-    Empty buckets are null, or take `fill[column]` when given.
+    Empty buckets are null, or take `fill[column]` when given.  The
+    aggregates are checkpointed first: the grid's extent and the join then
+    read that small table instead of scanning the raw source twice.
     """
+    agg = materialize(agg)
     grid = dense_grid(agg, keys, "bucket_ms", every_ms, chunk_ms)
     out = grid.join(agg, [*keys, "bucket_ms"], "left")
     if fill:

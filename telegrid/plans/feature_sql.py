@@ -25,11 +25,12 @@ def _nan(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
 
-_ANGLE_AGG = f"""
+def _angle_block(table: str = "saaf") -> str:
+    return f"""
 angle_agg AS (
   SELECT craft_id, {_floor('ut_ms')} AS b,
          {', '.join(f'avg({_nan(a)}) AS {a}' for a in ANGLES)}
-  FROM saaf GROUP BY ALL
+  FROM {table} GROUP BY ALL
 ),
 angle_grid AS (
   SELECT craft_id, unnest(range(lo, hi + {_B}, {_B})) AS b
@@ -40,6 +41,9 @@ angle_means AS (
   FROM angle_grid g LEFT JOIN angle_agg a ON a.craft_id = g.craft_id AND a.b = g.b
 )"""
 
+
+_ANGLE_AGG = _angle_block()
+
 ANGLE_MEANS_15MIN_SQL = f"""
 WITH {_ANGLE_AGG}
 SELECT craft_id, {_ts('b')} AS bucket_start, {', '.join(ANGLES)} FROM angle_means
@@ -56,13 +60,17 @@ def _group_count(g: str) -> str:
     return f"count_if(substr(subsystem, 1, 4) = '{g}')::BIGINT AS \"{g}\""
 
 
-_COMMAND_COUNTS = f"""
+def _command_block(table: str = "dmop") -> str:
+    return f"""
 command_counts AS (
   SELECT craft_id, {_floor('ut_ms')} AS b,
          {', '.join(_group_count(g) for g in COMMAND_GROUPS)}
-  FROM dmop WHERE subsystem IS NOT NULL GROUP BY ALL
+  FROM {table} WHERE subsystem IS NOT NULL GROUP BY ALL
 )"""
 
+
+_COMMAND_COUNTS = _command_block()
+
 COMMAND_GROUP_COUNTS_15MIN_SQL = f"""
 WITH {_COMMAND_COUNTS}
 SELECT craft_id, {_ts('b')} AS bucket_start, {', '.join(f'"{g}"' for g in COMMAND_GROUPS)}
@@ -92,6 +100,14 @@ def _dense_counts(name: str, table: str, ts: str, aggs: list[str], cols: list[st
 )"""
 
 
+def _pointing_block(table: str = "ftl") -> str:
+    return _dense_counts(
+        "pointing", table, "utb_ms",
+        [f"count_if(type = '{m}') AS {pointing_name(m)}" for m in POINTING_TYPES],
+        [pointing_name(m) for m in POINTING_TYPES],
+    )
+
+
 _POINTING = _dense_counts(
     "pointing", "ftl", "utb_ms",
     [f"count_if(type = '{m}') AS {pointing_name(m)}" for m in POINTING_TYPES],
@@ -103,6 +119,14 @@ WITH {_POINTING}
 SELECT craft_id, {_ts('b')} AS bucket_start, {', '.join(pointing_name(m) for m in POINTING_TYPES)} FROM pointing
 """
 
+def _event_block(table: str = "evtf") -> str:
+    return _dense_counts(
+        "events", table, "ut_ms",
+        [f"count_if(contains(description, '{k}')) AS {k}" for k in EVENT_KEYWORDS],
+        list(EVENT_KEYWORDS),
+    )
+
+
 _EVENTS = _dense_counts(
     "events", "evtf", "ut_ms",
     [f"count_if(contains(description, '{k}')) AS {k}" for k in EVENT_KEYWORDS],
@@ -114,22 +138,26 @@ WITH {_EVENTS}
 SELECT craft_id, {_ts('b')} AS bucket_start, {', '.join(EVENT_KEYWORDS)} FROM events
 """
 
-_CONTEXT = f"""
+def _context_block(table: str = "ltdata") -> str:
+    return f"""
 ctx_one AS (
-  SELECT * FROM ltdata
+  SELECT * FROM {table}
   QUALIFY row_number() OVER (
     PARTITION BY craft_id, ut_ms
     ORDER BY {', '.join(f'{c} DESC NULLS LAST' for c in CONTEXT_COLUMNS)}) = 1
 ),
 ctx_grid AS (
   SELECT craft_id, unnest(range(lo, hi + {_B}, {_B})) AS b
-  FROM (SELECT craft_id, min({_floor('ut_ms')}) AS lo, max({_floor('ut_ms')}) AS hi FROM ltdata GROUP BY craft_id)
+  FROM (SELECT craft_id, min({_floor('ut_ms')}) AS lo, max({_floor('ut_ms')}) AS hi FROM {table} GROUP BY craft_id)
 ),
 context AS (
   SELECT g.craft_id, g.b, {', '.join(f'c.{c}' for c in CONTEXT_COLUMNS)}
   FROM ctx_grid g ASOF LEFT JOIN ctx_one c ON c.craft_id = g.craft_id AND g.b >= c.ut_ms
 )"""
 
+
+_CONTEXT = _context_block()
+
 CONTEXT_ASOF_15MIN_SQL = f"""
 WITH {_CONTEXT}
 SELECT craft_id, {_ts('b')} AS bucket_start, {', '.join(CONTEXT_COLUMNS)} FROM context
@@ -142,9 +170,10 @@ SELECT a.craft_id, {_ts('a.b')} AS bucket_start,
 FROM angle_means a LEFT JOIN context c ON c.craft_id = a.craft_id AND c.b = a.b
 """
 
-_TARGET = f"""
+def _target_block(table: str = "power") -> str:
+    return f"""
 target_agg AS (
-  SELECT craft_id, {_floor('ut_ms')} AS b, avg({_nan('NPWD2372')}) AS v FROM power GROUP BY ALL
+  SELECT craft_id, {_floor('ut_ms')} AS b, avg({_nan('NPWD2372')}) AS v FROM {table} GROUP BY ALL
 ),
 target_grid AS (
   SELECT craft_id, unnest(range(lo, hi + {_B}, {_B})) AS b
@@ -168,6 +197,9 @@ target AS (
   FROM target_known
 )"""
 
+
+_TARGET = _target_block()
+
 POWER_TARGET_15MIN_SQL = f"""
 WITH {_TARGET}
 SELECT craft_id, {_ts('b')} AS bucket_start, NPWD2372 FROM target
@@ -187,3 +219,71 @@ TIME_GRID_15MIN_SQL = "\nUNION ALL\n".join(
     _grid_rows(t, "utb_ms" if t == "ftl" else "ut_ms")
     for t in ("saaf", "dmop", "ftl", "evtf", "ltdata", "power")
 )
+
+
+# Training/test cut: the UTC day boundary at or before 75% of the target span.
+CUT_SQL = f"""
+SELECT CASE WHEN c <= lo THEN lo - lo % 86400000 + 86400000 ELSE c END AS cut
+FROM (SELECT lo, hi, (lo + CAST(floor(0.75 * (hi - lo)) AS BIGINT)) - (lo + CAST(floor(0.75 * (hi - lo)) AS BIGINT)) % 86400000 AS c
+      FROM (SELECT min(ut_ms) AS lo, max(ut_ms) AS hi FROM power))
+"""
+
+_FEATURE_ORDER = [
+    *ANGLES, *[f"energy_received_{a}" for a in ANGLES], *COMMAND_GROUPS,
+    *[pair_name(a, b) for a, b in COMMAND_PAIRS], *EVENT_KEYWORDS,
+    *[pointing_name(m) for m in POINTING_TYPES], *CONTEXT_COLUMNS,
+]
+
+
+def _features_sql(part: str) -> str:
+    op = "<" if part == "train" else ">="
+    with_target = part == "train"
+    periods = ",\n".join(
+        f"{t}_p AS (SELECT * FROM {t} WHERE {'utb_ms' if t == 'ftl' else 'ut_ms'} {op} (SELECT cut FROM cut))"
+        for t in ("saaf", "dmop", "ftl", "evtf", "ltdata", "power")
+    )
+    frames = ["angle_means", "command_counts", "events", "pointing", "context"] + (["target"] if with_target else [])
+    keys = " UNION ".join(f"SELECT craft_id, b FROM {f}" for f in frames)
+    cols = list(_FEATURE_ORDER) + (["NPWD2372"] if with_target else [])
+    wide_cols = (
+        [f"a.{x}" for x in ANGLES]
+        + [f"CASE WHEN ctx.sunmars_km = 0 THEN NULL ELSE 2e17 * cos(radians(a.{x})) / (ctx.sunmars_km * ctx.sunmars_km) END AS energy_received_{x}" for x in ANGLES]
+        + [f'cc."{g}"' for g in COMMAND_GROUPS]
+        + [f'(CASE WHEN cc."{a}" > 0 AND cc."{b}" > 0 THEN 1 WHEN cc."{a}" IS NOT NULL THEN 0 END)::INTEGER AS {pair_name(a, b)}' for a, b in COMMAND_PAIRS]
+        + [f"ev.{k}" for k in EVENT_KEYWORDS]
+        + [f"pt.{pointing_name(m)}" for m in POINTING_TYPES]
+        + [f"ctx.{c}" for c in CONTEXT_COLUMNS]
+        + (["tg.NPWD2372"] if with_target else [])
+    )
+    joins = """
+  LEFT JOIN angle_means a ON a.craft_id = k.craft_id AND a.b = k.b
+  LEFT JOIN command_counts cc ON cc.craft_id = k.craft_id AND cc.b = k.b
+  LEFT JOIN events ev ON ev.craft_id = k.craft_id AND ev.b = k.b
+  LEFT JOIN pointing pt ON pt.craft_id = k.craft_id AND pt.b = k.b
+  LEFT JOIN context ctx ON ctx.craft_id = k.craft_id AND ctx.b = k.b""" + (
+        "\n  LEFT JOIN target tg ON tg.craft_id = k.craft_id AND tg.b = k.b" if with_target else "")
+    blocks = [_angle_block("saaf_p"), _command_block("dmop_p"), _event_block("evtf_p"),
+              _pointing_block("ftl_p"), _context_block("ltdata_p")]
+    if with_target:
+        blocks.append(_target_block("power_p"))
+    return f"""
+WITH cut AS ({CUT_SQL}),
+{periods},
+{", ".join(blocks)},
+all_keys AS ({keys}),
+wide AS (
+  SELECT k.craft_id, k.b, {", ".join(wide_cols)}
+  FROM all_keys k {joins}
+),
+filled AS (
+  SELECT craft_id, b, {", ".join(f'last_value("{c}" IGNORE NULLS) OVER w AS "{c}"' for c in cols)}
+  FROM wide
+  WINDOW w AS (PARTITION BY craft_id ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT craft_id, {_ts('b')} AS bucket_start, {", ".join(f'coalesce("{c}", 0) AS "{c}"' for c in cols)}
+FROM filled
+"""
+
+
+TRAINING_FEATURES_SQL = _features_sql("train")
+TEST_FEATURES_SQL = _features_sql("test")

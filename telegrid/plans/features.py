@@ -109,12 +109,29 @@ def build_features(sources: dict[str, DataFrame], cfg: FeatureConfig = DEFAULT,
     aligned = aligned.select(
         "*", *[received_energy(a, dist, cfg.p_max).alias(e) for a, e in zip(cfg.angles, cfg.energy_columns)]
     )
-    cols = cfg.feature_columns(with_target)
-    filled = forward_fill(aligned, cols, keys, "bucket_ms", cfg.chunk_ms)
+    # Command, event and pointing columns are present or absent together in
+    # a bucket, so each group is filled as one struct: 18 window functions
+    # instead of one per column.
+    groups = {
+        "_cmd": [*cfg.command_groups, *cfg.pair_columns],
+        "_evt": list(cfg.event_keywords),
+        "_pt": list(cfg.pointing_columns),
+    }
+    packed = aligned.select(
+        *keys, "bucket_ms", CHUNK,
+        *cfg.angles, *cfg.energy_columns, *cfg.context_columns,
+        *([cfg.target] if with_target else []),
+        *[F.when(F.col(cols[0]).isNotNull(), F.struct(*cols)).alias(g) for g, cols in groups.items()],
+    )
+    singles = [*cfg.angles, *cfg.energy_columns, *cfg.context_columns, *([cfg.target] if with_target else [])]
+    filled = forward_fill(packed, [*singles, *groups], keys, "bucket_ms", cfg.chunk_ms)
+    where = {c: F.col(c) for c in singles}
+    for g, cols in groups.items():
+        where.update({c: F.col(g)[c] for c in cols})
     return filled.select(
         *keys,
         from_epoch_ms("bucket_ms").alias("bucket_start"),
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in cols],
+        *[F.coalesce(where[c], F.lit(0)).alias(c) for c in cfg.feature_columns(with_target)],
     )
 
 

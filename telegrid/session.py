@@ -1,11 +1,11 @@
-"""Session helpers: where jobs keep the tables they write."""
+"""Session helpers: where jobs keep what they write, and lineage cuts."""
 
 from __future__ import annotations
 
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -15,14 +15,36 @@ def checkpoint_root(spark: SparkSession) -> str:
     survive the loss of an executor and cut long lineages.  There is no
     local fallback: a cluster must name a shared folder.
     """
+    root = spark.sparkContext.getCheckpointDir()
+    if root:
+        # The context keeps a per-application subfolder; write beside it.
+        return os.path.dirname(root.rstrip("/"))
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make DataFrame.checkpoint() use the folder named by spark.checkpoint.dir."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint root."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), "telegrid", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write a (small, aggregated) DataFrame as Parquet under the checkpoint
+    root and read it back.
+
+    Later branches then read it once instead of recomputing or rescanning
+    its sources, and a lost executor does not replay them.  Unlike an eager
+    checkpoint(), the input is computed only once.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

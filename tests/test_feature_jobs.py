@@ -27,3 +27,15 @@ def test_matches_reference_sql(spark, request, folder, name, reference):
     expected = duck(data_dir, reference)
     keys = ["craft_id", "source", "bucket_start"] if name == "time_grid_15min" else ["craft_id", "bucket_start"]
     assert_same_rows(got, expected, key=keys)
+
+
+@pytest.mark.parametrize("part", ["train", "test"])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_feature_table_matches_reference_sql(spark, request, folder, part):
+    data_dir = request.getfixturevalue(folder)
+    if part == "train":
+        got, reference = jobs.build_training_features(spark, data_dir), sql.TRAINING_FEATURES_SQL
+    else:
+        got, reference = jobs.build_test_features(spark, data_dir), sql.TEST_FEATURES_SQL
+    expected = duck(data_dir, reference)
+    assert_same_rows(got, expected, key=["craft_id", "bucket_start"])
