@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         # The context keeps a per-application subfolder; write beside it.
         return os.path.dirname(root.rstrip("/"))
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return root
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session with no folder named: use a scratch one.
+        root = tempfile.mkdtemp(prefix="telegrid-")
+        spark.sparkContext.setCheckpointDir(root)
+        return root
+    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
