@@ -54,3 +54,40 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers.
+
+    Jobs that run Python inside tasks (the per-window fits, scoring) need
+    the package on every worker.  When it is not installed there, zip it
+    once per application into the checkpoint folder and add it with
+    addPyFile, so Spark distributes it.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    target = run_folder(spark, "package")
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    elif "://" in target:
+        # A remote shared filesystem: install the package on the cluster.
+        _SHIPPED.add(app)
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    os.makedirs(target, exist_ok=True)
+    path = os.path.join(target, "telegrid.zip")
+    with zipfile.ZipFile(path, "w") as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(path)
+    _SHIPPED.add(app)
