@@ -30,14 +30,15 @@ def resample_agg(df: DataFrame, keys: Sequence[str], ts: str, aggs: Sequence[Col
 
 
 def densify(agg: DataFrame, keys: Sequence[str], fill: dict | None = None,
-            every_ms: int = BUCKET_MS, chunk_ms: int = CHUNK_MS) -> DataFrame:
+            every_ms: int = BUCKET_MS, chunk_ms: int = CHUNK_MS, write_first: bool = True) -> DataFrame:
     """Left-join per-bucket aggregates onto the full grid of their span.
 
     Empty buckets are null, or take `fill[column]` when given.  The
     aggregates are checkpointed first: the grid's extent and the join then
     read that small table instead of scanning the raw source twice.
     """
-    agg = materialize(agg)
+    if write_first:
+        agg = materialize(agg, "bucket_aggregates")
     grid = dense_grid(agg, keys, "bucket_ms", every_ms, chunk_ms)
     out = grid.join(agg, [*keys, "bucket_ms"], "left")
     if fill:

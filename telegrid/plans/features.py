@@ -22,17 +22,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, FeatureConfig
-from ..functions.encode import cooccurrence_flags, cos_degrees, group_prefix, received_energy
-from ..functions.time import floor_ms, from_epoch_ms
+from ..functions.encode import cooccurrence_flags, cos_degrees, group_prefix, nan_to_null, received_energy
+from ..functions.time import ceil_ms, floor_ms, from_epoch_ms
 from ..operators.align import align
-from ..operators.asof import resample_asof
+from ..operators.asof import asof_candidates, asof_finish
 from ..operators.fill import CHUNK, forward_fill, interpolate
-from ..operators.resample import resample_counts, resample_mean, resample_sum
+from ..operators.resample import densify
+from ..session import materialize
+from ..sources.telemetry import TIME_COLUMN
+
+
+# ---------------------------------------------------------------------------
+# Each source is reduced in two halves: mergeable aggregates per (craft,
+# bucket), which batch jobs and streams share, and a finishing step that
+# applies the source's gap rule to the per-bucket rows.
+
+
+def bucket_column(name: str, cfg: FeatureConfig = DEFAULT):
+    """The bucket a source row belongs to (the context source rounds up:
+    a sample serves the buckets starting at or after it)."""
+    ts = TIME_COLUMN[name]
+    return ceil_ms(ts, cfg.bucket_ms) if name == "ltdata" else floor_ms(ts, cfg.bucket_ms)
+
+
+def usable_rows(name: str, df: DataFrame) -> DataFrame:
+    """Rows that take part in a source's aggregates."""
+    return df.where(F.col("subsystem").isNotNull()) if name == "dmop" else df
+
+
+def bucket_aggregates(name: str, cfg: FeatureConfig = DEFAULT) -> list:
+    """Aggregate expressions per (craft, bucket) of one source."""
+    if name == "saaf":
+        return [F.avg(nan_to_null(a)).alias(a) for a in cfg.angles]
+    if name == "dmop":
+        grp = group_prefix("subsystem", cfg.group_width)
+        return [F.count_if(grp == F.lit(g)).alias(g) for g in cfg.command_groups]
+    if name == "ftl":
+        return [F.count_if(F.col("type") == F.lit(m)).alias(n) for m, n in zip(cfg.pointing_types, cfg.pointing_columns)]
+    if name == "evtf":
+        return [F.count_if(F.col("description").contains(F.lit(k))).alias(k) for k in cfg.event_keywords]
+    if name == "ltdata":
+        d = F.col(cfg.context_columns[0])
+        return asof_candidates(cfg.keys, "ut_ms", cfg.context_columns, [d.isNotNull(), d])
+    if name == "power":
+        return [F.avg(nan_to_null(cfg.target)).alias(cfg.target)]
+    raise ValueError(f"unknown source {name}")
+
+
+def aggregate_source(name: str, df: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
+    """(keys, bucket_ms, aggregates) over the occupied buckets of a source."""
+    rows = usable_rows(name, df).withColumn("bucket_ms", bucket_column(name, cfg))
+    return rows.groupBy(*cfg.keys, "bucket_ms").agg(*bucket_aggregates(name, cfg))
+
+
+def finish_source(name: str, agg: DataFrame, cfg: FeatureConfig = DEFAULT, write_first: bool = True) -> DataFrame:
+    """Apply a source's gap rule to its per-bucket aggregates."""
+    keys = list(cfg.keys)
+    if name == "saaf":
+        return densify(agg, keys, None, cfg.bucket_ms, cfg.chunk_ms, write_first)
+    if name == "dmop":
+        return agg
+    if name in ("ftl", "evtf"):
+        cols = [c for c in agg.columns if c not in (*keys, "bucket_ms")]
+        return densify(agg, keys, {c: 0 for c in cols}, cfg.bucket_ms, cfg.chunk_ms, write_first)
+    if name == "ltdata":
+        latest = materialize(agg, "asof_candidates") if write_first else agg
+        return asof_finish(latest, keys, cfg.context_columns, cfg.bucket_ms, cfg.chunk_ms)
+    if name == "power":
+        means = densify(agg, keys, None, cfg.bucket_ms, cfg.chunk_ms, write_first)
+        return interpolate(means, cfg.target, keys, "bucket_ms", cfg.chunk_ms).drop(CHUNK)
+    raise ValueError(f"unknown source {name}")
+
+
+def source_frame(name: str, df: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
+    return finish_source(name, aggregate_source(name, df, cfg), cfg)
 
 
 def angle_means(saaf: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """(keys, bucket_ms, angles...): mean angle per bucket over the span."""
-    return resample_mean(saaf, cfg.keys, "ut_ms", cfg.angles, cfg.bucket_ms, cfg.chunk_ms)
+    return source_frame("saaf", saaf, cfg)
 
 
 def angle_cosines(angles: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
@@ -42,8 +110,7 @@ def angle_cosines(angles: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
 
 def command_counts(dmop: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """(keys, bucket_ms, groups...): commands per group in occupied buckets."""
-    return resample_counts(dmop, cfg.keys, "ut_ms", group_prefix("subsystem", cfg.group_width),
-                           cfg.command_groups, every_ms=cfg.bucket_ms)
+    return source_frame("dmop", dmop, cfg)
 
 
 def with_pair_flags(counts: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
@@ -53,22 +120,18 @@ def with_pair_flags(counts: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFram
 
 def pointing_counts(ftl: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """Interval starts per pointing mode in the start bucket; 0 when empty."""
-    aggs = [F.count_if(F.col("type") == F.lit(m)).alias(n) for m, n in zip(cfg.pointing_types, cfg.pointing_columns)]
-    return resample_sum(ftl, cfg.keys, "utb_ms", aggs, cfg.bucket_ms, cfg.chunk_ms)
+    return source_frame("ftl", ftl, cfg)
 
 
 def event_counts(evtf: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """Rows per keyword (case-sensitive substring) and bucket; 0 when empty."""
-    aggs = [F.count_if(F.col("description").contains(F.lit(k))).alias(k) for k in cfg.event_keywords]
-    return resample_sum(evtf, cfg.keys, "ut_ms", aggs, cfg.bucket_ms, cfg.chunk_ms)
+    return source_frame("evtf", evtf, cfg)
 
 
 def context_asof(ltdata: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """Context columns as of each bucket start; ties on time go to the
     greatest distance, nulls lowest."""
-    d = F.col(cfg.context_columns[0])
-    return resample_asof(ltdata, cfg.keys, "ut_ms", cfg.context_columns,
-                         tie_break=[d.isNotNull(), d], every_ms=cfg.bucket_ms, chunk_ms=cfg.chunk_ms)
+    return source_frame("ltdata", ltdata, cfg)
 
 
 def energy(angles: DataFrame, context: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
@@ -81,8 +144,7 @@ def energy(angles: DataFrame, context: DataFrame, cfg: FeatureConfig = DEFAULT)
 
 def power_target(power: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """Target mean per bucket, linearly interpolated over the target's span."""
-    means = resample_mean(power, cfg.keys, "ut_ms", [cfg.target], cfg.bucket_ms, cfg.chunk_ms)
-    return interpolate(means, cfg.target, cfg.keys, "bucket_ms", cfg.chunk_ms).drop(CHUNK)
+    return source_frame("power", power, cfg)
 
 
 def build_features(sources: dict[str, DataFrame], cfg: FeatureConfig = DEFAULT,
@@ -92,16 +154,18 @@ def build_features(sources: dict[str, DataFrame], cfg: FeatureConfig = DEFAULT,
     `sources` maps table names to raw DataFrames (already cut to a period).
     Without the target (test period) the power table is not read.
     """
+    names = ["saaf", "dmop", "evtf", "ftl", "ltdata"] + (["power"] if with_target else [])
+    return assemble_features({n: source_frame(n, sources[n], cfg) for n in names}, cfg, with_target)
+
+
+def assemble_features(frames: dict[str, DataFrame], cfg: FeatureConfig = DEFAULT,
+                      with_target: bool = True) -> DataFrame:
+    """Align finished per-source frames, derive energy and fill forward."""
     keys = list(cfg.keys)
-    frames = [
-        angle_means(sources["saaf"], cfg),
-        with_pair_flags(command_counts(sources["dmop"], cfg), cfg),
-        event_counts(sources["evtf"], cfg),
-        pointing_counts(sources["ftl"], cfg),
-        context_asof(sources["ltdata"], cfg),
-    ]
-    if with_target:
-        frames.append(power_target(sources["power"], cfg))
+    frames = dict(frames)
+    frames["dmop"] = with_pair_flags(frames["dmop"], cfg)
+    order = ["saaf", "dmop", "evtf", "ftl", "ltdata"] + (["power"] if with_target else [])
+    frames = [frames[n] for n in order]
     frames = [f.withColumn(CHUNK, floor_ms("bucket_ms", cfg.chunk_ms)) for f in frames]
     aligned = align(frames, keys, "bucket_ms", partition_by=[*keys, CHUNK])
 
