@@ -19,6 +19,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A path a file stream can watch for a table: the table folder, or a
+    one-name glob when the table is a single file (streams need a folder or
+    a pattern)."""
+    path = table_path(data_dir, name)
+    return path if os.path.isdir(path) else path[:-1] + "[" + path[-1] + "]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Scan one table; with `columns`, only those are read from storage."""
     df = spark.read.parquet(table_path(data_dir, name))
