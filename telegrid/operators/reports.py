@@ -17,12 +17,16 @@ from ..functions.time import normalize_year
 
 
 def _midnight(d) -> F.Column:
+    """A date or datetime bound as a zone-less timestamp literal; a date
+    means its midnight.  Built from text, so the session time zone plays no
+    part."""
     if isinstance(d, dt.datetime):
-        return F.lit(d).cast("timestamp_ntz")
-    if isinstance(d, dt.date):
-        d = dt.datetime(d.year, d.month, d.day)
-        return F.lit(d).cast("timestamp_ntz")
-    return F.lit(d).cast("timestamp_ntz")
+        text = d.strftime("%Y-%m-%d %H:%M:%S.%f")
+    elif isinstance(d, dt.date):
+        text = d.strftime("%Y-%m-%d 00:00:00")
+    else:
+        text = str(d)
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def between_times(df: DataFrame, ts: str, start, end) -> DataFrame:
