@@ -28,7 +28,7 @@ from ..operators.align import align
 from ..operators.asof import asof_candidates, asof_finish
 from ..operators.fill import CHUNK, forward_fill, interpolate
 from ..operators.resample import densify
-from ..session import materialize
+from ..session import materialize, materialize_all
 from ..sources.telemetry import TIME_COLUMN
 
 
@@ -155,7 +155,16 @@ def build_features(sources: dict[str, DataFrame], cfg: FeatureConfig = DEFAULT,
     Without the target (test period) the power table is not read.
     """
     names = ["saaf", "dmop", "evtf", "ftl", "ltdata"] + (["power"] if with_target else [])
-    return assemble_features({n: source_frame(n, sources[n], cfg) for n in names}, cfg, with_target)
+    return assemble_features(source_frames(sources, names, cfg), cfg, with_target)
+
+
+def source_frames(sources: dict[str, DataFrame], names, cfg: FeatureConfig = DEFAULT) -> dict[str, DataFrame]:
+    """Finished frames of several sources.  The per-bucket aggregates that
+    are read twice (for the grid's extent and the join) are written first,
+    as concurrent jobs; the command counts are used once and stay lazy."""
+    aggs = {n: aggregate_source(n, sources[n], cfg) for n in names}
+    written = materialize_all({n: a for n, a in aggs.items() if n != "dmop"})
+    return {n: finish_source(n, written.get(n, aggs[n]), cfg, write_first=False) for n in names}
 
 
 def assemble_features(frames: dict[str, DataFrame], cfg: FeatureConfig = DEFAULT,

@@ -91,3 +91,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(path)
     _SHIPPED.add(app)
+
+
+def materialize_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """materialize() several independent DataFrames as concurrent Spark jobs.
+
+    Each is a small aggregate that alone would leave most cores idle; jobs
+    submitted from separate threads share the cluster instead.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not frames:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {k: pool.submit(materialize, df, f"agg_{k}") for k, df in frames.items()}
+        return {k: f.result() for k, f in futures.items()}
