@@ -16,7 +16,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,reference,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, reference, key):
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_matches_reference_sql(spark, request, folder, name, reference, key):
+    sf001 = request.getfixturevalue(folder)
     got = getattr(jobs, name)(spark, sf001)
     expected = duck(sf001, reference)
     if "start_date" in expected.columns:
