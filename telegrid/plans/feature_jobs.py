@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, SOURCES
-from ..operators.resample import resample_sum
+from ..operators.resample import densify, resample_agg
+from ..session import materialize_all
 from ..sources.telemetry import TIME_COLUMN, read_sources, read_table, split_period, training_cut
 from . import features as fx
 from .features import to_output
@@ -78,14 +79,16 @@ def power_target_15min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_grid_15min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bucket each source spans per craft, with its row count."""
-    parts = []
+    counts = {}
     for name in SOURCES:
         ts = TIME_COLUMN[name]
         df = read_table(spark, data_dir, name, [*K, ts])
-        counted = resample_sum(df, K, ts, [F.count(F.lit(1)).alias("n_rows")])
-        parts.append(counted.select(*K, F.lit(name).alias("source"), "bucket_ms", "n_rows"))
+        counts[name] = resample_agg(df, K, ts, [F.count(F.lit(1)).alias("n_rows")])
+    written = materialize_all(counts)
+    parts = [densify(written[name], K, {"n_rows": 0}, write_first=False)
+             .select(*K, F.lit(name).alias("source"), "bucket_ms", "n_rows") for name in SOURCES]
     out = reduce(DataFrame.unionByName, parts)
-    return to_output(out.select(*K, "source", "bucket_ms", "n_rows"), keys=(*K, "source"))
+    return to_output(out, keys=(*K, "source"))
 
 
 def build_training_features(spark: SparkSession, data_dir: str, cut_ms: int | None = None) -> DataFrame:
