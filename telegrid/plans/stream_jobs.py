@@ -63,8 +63,11 @@ def stream_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     current buckets: buckets whose inputs changed get new values and the
     fill is redone from them."""
     cut = training_cut(read_table(spark, data_dir, "power", ["ut_ms"]))
-    frames = {}
-    for name in ("saaf", "dmop", "evtf", "ftl", "ltdata", "power"):
-        folder = stream_source(spark, data_dir, name, before_ms=cut)
-        frames[name] = current_frame(spark, name, folder)
+    names = ("saaf", "dmop", "evtf", "ftl", "ltdata", "power")
+    folders = {n: run_folder(spark, f"stream_{n}") for n in names}
+    # The six streams are independent: run them side by side.
+    running = [start_bucket_stream(spark, n, stream_path(data_dir, n), folders[n], before_ms=cut) for n in names]
+    for q in running:
+        run_to_end(q)
+    frames = {n: current_frame(spark, n, folders[n]) for n in names}
     return assemble_features(frames, DEFAULT, with_target=True)
