@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from .common import shared, spread
 
 SPACE = "▁"
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Words whose ids, and pairs of pieces whose verdict, a task remembers before
+#: it starts afresh.
+REMEMBERED, PAIRS = 400_000, 100_000
 
 
 class Codec:
@@ -35,47 +36,69 @@ class Codec:
         self.pieces = [model.id_to_piece(i) for i in ids]
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.ids = {self.pieces[i]: i for i in plain}
-        self.scores = {self.pieces[i]: model.get_score(i) for i in plain}
+        # Merges are made in the order of their pieces' scores.
+        self.rank = {self.pieces[i]: n for n, i in enumerate(sorted(plain, key=lambda i: (-model.get_score(i), i)))}
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if model.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.unknown = model.unk_id()
+        self.halves = {p: self.merge(p, 2) for p in self.ids if len(p) > 1}
         self.longest = max(map(len, self.ids))
         # Where no piece has a space mark behind another character, every
         # path passes the boundary before a space mark.
         self.by_word = all(SPACE not in p.lstrip(SPACE) for p in self.ids)
-        self.follows: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.apart: dict[tuple[str, str], bool] = {}
 
-    def merge(self, text: str) -> list[str]:
-        """Merge a short text's characters: best pair first, leftmost of equals."""
+    def merge(self, text: str, least: int = 1) -> list[str]:
+        """Merge a short text's characters down to `least` parts: best pair
+        first, leftmost of equals."""
         parts = list(text)
-        while True:
-            pairs = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
+        while len(parts) > least:
+            pairs = [(self.rank[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.rank]
             if not pairs:
-                return parts
+                break
             i = min(pairs)[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return parts
 
     def may_follow(self, before: str, piece: str) -> bool:
-        """Whether the two pieces stay apart when their text is merged."""
-        key = before, piece
-        if key not in self.follows:
-            if len(self.follows) > REMEMBERED:
-                self.follows.clear()
-            self.follows[key] = self.merge(before + piece) == [before, piece]
-        return self.follows[key]
+        """Whether the two pieces stay apart when their text is merged.
+
+        Takes their merges back, the latest first.  If the parts that then
+        face each other make a piece that comes before the merge just taken
+        back, they would have joined.  Of equal merges the left one is first.
+        """
+        rank, halves = self.rank, self.halves
+        limit = len(rank)
+        while True:
+            if rank.get(before + piece, limit) < limit:
+                return False
+            left = rank[before] if before in halves else -1
+            right = rank[piece] if piece in halves else -1
+            if left > right:
+                limit, before = left, halves[before][-1]
+            elif right >= 0:
+                limit, piece = right + 1, halves[piece][0]
+            else:
+                return True
 
     def stream(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of a text that arrives character by character."""
         window, at, done = "", 0, 0  # the last characters; how many came; how many are committed
+        apart = self.apart
         back = {0: (0, "")}  # position: where its last piece starts, and that piece
         for c in characters:
             window, at = (window + c)[-self.longest:], at + 1
             for size in range(min(len(window), at), 0, -1):
                 piece = window[-size:]
                 if at - size in back and (size == 1 or piece in self.ids):
-                    before = back[at - size][1]
-                    if not before or self.may_follow(before, piece):
+                    pair = back[at - size][1], piece
+                    fits = apart.get(pair)
+                    if fits is None:
+                        if len(apart) >= PAIRS:
+                            apart.clear()
+                        fits = apart[pair] = not pair[0] or self.may_follow(*pair)
+                    if fits:
                         back[at] = at - size, piece
                         break
             if at - done >= 2 * self.longest:
@@ -104,31 +127,27 @@ class Codec:
             out.append(piece)
         return out[::-1]
 
-    def _ids(self, text: str) -> tuple[int, ...]:
+    def _ids(self, text: str) -> bytes:
+        """The ids of a text or word, four bytes each."""
         out: list[int] = []
         for piece in self.stream(text):
             if piece in self.ids:
                 out.append(self.ids[piece])
             else:
                 out += [self.bytes.get(b, self.unknown) for b in piece.encode("utf-8", "replace")] if self.bytes else [self.unknown]
-        return tuple(out)
+        ids = np.array(out, np.int32).tobytes()
+        if len(text) <= 64:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[text] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; none for the empty text."""
         marked = SPACE + text.replace(" ", SPACE) if text else ""
-        if not self.by_word:
-            return np.array(self._ids(marked), np.int32)
-        out: list[int] = []
-        for word in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", marked):
-            ids = self.known.get(word)
-            if ids is None:
-                ids = self._ids(word)
-                if len(word) <= 64:
-                    if len(self.known) >= REMEMBERED:
-                        self.known.clear()
-                    self.known[word] = ids
-            out.extend(ids)
-        return np.array(out, np.int32)
+        words = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", marked) if self.by_word else [marked] if marked else []
+        known, find = self.known.get, self._ids
+        return np.frombuffer(b"".join([known(w) or find(w) for w in words]), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids that encode() gave."""
