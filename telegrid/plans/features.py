@@ -69,6 +69,29 @@ def bucket_aggregates(name: str, cfg: FeatureConfig = DEFAULT) -> list:
     raise ValueError(f"unknown source {name}")
 
 
+def partial_aggregates(name: str, cfg: FeatureConfig = DEFAULT) -> list:
+    """Aggregates of some of a bucket's rows that merge_aggregates() combines."""
+    if name in ("saaf", "power"):
+        columns = cfg.angles if name == "saaf" else [cfg.target]
+        return [F.struct(F.sum(nan_to_null(c)).alias("total"), F.count(nan_to_null(c)).alias("n")).alias(c) for c in columns]
+    if name == "ltdata":
+        d = F.col(cfg.context_columns[0])
+        order, row = F.struct("ut_ms", d.isNotNull(), d), F.struct(*cfg.context_columns)
+        return [F.max(F.struct(order.alias("order"), row.alias("row"))).alias("_latest"),
+                F.min("ut_ms").alias("_first"), F.max("ut_ms").alias("_last")]
+    return bucket_aggregates(name, cfg)
+
+
+def merge_aggregates(name: str, columns: list[str]) -> list:
+    """Aggregates over a bucket's partial results, equal to bucket_aggregates()
+    over all its rows."""
+    if name in ("saaf", "power"):
+        return [F.try_divide(F.sum(F.col(c)["total"]), F.sum(F.col(c)["n"])).alias(c) for c in columns]
+    if name == "ltdata":
+        return [F.max("_latest")["row"].alias("_row"), F.min("_first").alias("_first"), F.max("_last").alias("_last")]
+    return [F.sum(c).alias(c) for c in columns]
+
+
 def aggregate_source(name: str, df: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """(keys, bucket_ms, aggregates) over the occupied buckets of a source."""
     rows = usable_rows(name, df).withColumn("bucket_ms", bucket_column(name, cfg))

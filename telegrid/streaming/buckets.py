@@ -1,16 +1,12 @@
 """Per-bucket source aggregates kept current as rows arrive.
 
-Each source stream groups rows on (craft, bucket) with the same mergeable
-aggregates as the batch jobs.  Spark keeps the running aggregates in its
-state store; the watermark lets old buckets leave the state.  Rows are
-promised at most three days late, but delivered pointing rows have been
-seen a week late, and a bucket's state is a single small row, so the
-watermark trails the latest bucket by two weeks (about 1,350 buckets of
-state per craft and source).  Every micro-batch writes the buckets it changed
-under changes/batch_id=<id>, replacing that folder on a replay, so a restart
-from the saved progress neither loses nor double-counts rows.  The current
-table is the latest version of each bucket, finished with the source's gap
-rule exactly as in the batch jobs.
+Every micro-batch of a source stream is reduced to partial results per
+(craft, bucket), sums and counts for means, and written under
+changes/batch_id=<id>.  A replay replaces that folder, so a restart from the
+saved progress neither loses nor double-counts rows.  The current table merges
+the partial results of each bucket and applies the source's gap rule exactly
+as the batch jobs do.  Nothing waits in a state store for late rows, so a row
+counts however late it arrives.
 """
 
 from __future__ import annotations
@@ -22,16 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT, FeatureConfig
-from ..plans.features import bucket_aggregates, bucket_column, finish_source, usable_rows
+from ..plans.features import bucket_column, finish_source, merge_aggregates, partial_aggregates, usable_rows
 from ..sources.telemetry import TIME_COLUMN
 
-LATENESS = "14 days 1 hour"
-
 
 def start_bucket_stream(spark: SparkSession, name: str, source_path: str, folder: str,
                         cfg: FeatureConfig = DEFAULT, max_files_per_trigger: int | None = None,
-                        before_ms: int | None = None, available_now: bool = True,
-                        lateness: str = LATENESS) -> StreamingQuery:
+                        before_ms: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Stream one source's files from `source_path` (a folder or glob) into
     per-bucket aggregates under `folder`; progress lives in folder/_progress.
 
@@ -44,33 +37,29 @@ def start_bucket_stream(spark: SparkSession, name: str, source_path: str, folder
     rows = usable_rows(name, reader.parquet(source_path))
     if before_ms is not None:
         rows = rows.where(F.col(TIME_COLUMN[name]) < F.lit(before_ms))
-    rows = (rows.withColumn("bucket_ms", bucket_column(name, cfg))
-                .withColumn("_event", F.timestamp_millis("bucket_ms"))
-                .withWatermark("_event", lateness))
-    agg = rows.groupBy(*cfg.keys, "bucket_ms", "_event").agg(*bucket_aggregates(name, cfg))
+    rows = rows.withColumn("bucket_ms", bucket_column(name, cfg))
     changes = os.path.join(folder, "changes")
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.drop("_event").write.mode("overwrite").parquet(os.path.join(changes, f"batch_id={batch_id}"))
+        parts = batch.groupBy(*cfg.keys, "bucket_ms").agg(*partial_aggregates(name, cfg))
+        parts.write.mode("overwrite").parquet(os.path.join(changes, f"batch_id={batch_id}"))
 
-    writer = (agg.writeStream.outputMode("update").foreachBatch(write_changes)
+    writer = (rows.writeStream.foreachBatch(write_changes)
                  .option("checkpointLocation", os.path.join(folder, "_progress")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.queryName(f"{name}_buckets_{os.path.basename(folder.rstrip('/'))}").start()
 
 
-def current_buckets(spark: SparkSession, folder: str, cfg: FeatureConfig = DEFAULT) -> DataFrame:
-    """The latest version of every bucket written so far."""
-    ch = spark.read.parquet(os.path.join(folder, "changes"))
-    values = [c for c in ch.columns if c not in (*cfg.keys, "bucket_ms", "batch_id")]
-    latest = ch.groupBy(*cfg.keys, "bucket_ms").agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_v"))
-    return latest.select(*cfg.keys, "bucket_ms", *[F.col("_v")[c].alias(c) for c in values])
+def current_buckets(spark: SparkSession, name: str, folder: str, cfg: FeatureConfig = DEFAULT) -> DataFrame:
+    """Every bucket's aggregates over all rows that have arrived."""
+    parts = spark.read.parquet(os.path.join(folder, "changes"))
+    values = [c for c in parts.columns if c not in (*cfg.keys, "bucket_ms", "batch_id")]
+    return parts.groupBy(*cfg.keys, "bucket_ms").agg(*merge_aggregates(name, values))
 
 
 def current_frame(spark: SparkSession, name: str, folder: str, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """The source's finished 15-minute frame from the current buckets."""
-    return finish_source(name, current_buckets(spark, folder, cfg), cfg, write_first=True)
+    return finish_source(name, current_buckets(spark, name, folder, cfg), cfg, write_first=True)
 
 
 def run_to_end(query: StreamingQuery) -> None:

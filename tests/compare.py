@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -22,7 +23,7 @@ def duck(data_dir: str, sql: str, tables=TABLES) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -32,10 +33,8 @@ def _norm(v):
         return None if np.isnan(v) else float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
-    if isinstance(v, (pd.Timestamp, np.datetime64)):
+    if isinstance(v, (datetime.date, np.datetime64)):
         return pd.Timestamp(v).value
-    if v is pd.NaT:
-        return None
     return v
 
 

@@ -21,7 +21,4 @@ def test_matches_reference_sql(spark, request, folder, name, reference, key):
     sf001 = request.getfixturevalue(folder)
     got = getattr(jobs, name)(spark, sf001)
     expected = duck(sf001, reference)
-    if "start_date" in expected.columns:
-        for c in ("start_date", "end_date"):
-            expected[c] = expected[c].dt.date if hasattr(expected[c], "dt") else expected[c]
     assert_same_rows(got, expected, key=key)

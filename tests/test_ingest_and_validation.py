@@ -29,6 +29,15 @@ def test_csv_type_inference_falls_back_to_text(spark, scratch_dir):
     assert dict(df.dtypes) == {"i": "bigint", "d": "double", "b": "boolean", "s": "string"}
 
 
+def test_csv_text_is_kept_but_for_na_and_empty_fields(spark, scratch_dir):
+    # Made-up descriptions that other readers would take for missing values.
+    a = os.path.join(scratch_dir, "text.csv")
+    with open(a, "w") as f:
+        f.write("t,n\nNone,1\n NA ,2\nnull,3\nNA,4\n,5\n")
+    df, _ = read_csv_files(spark, [a])
+    assert [r.t for r in df.orderBy("n").collect()] == ["None", " NA ", "null", None, None]
+
+
 def test_validation_matches_reference_sql(spark, odd_dir):
     got = validation.validate_feature_sources(spark, odd_dir)
     assert_same_rows(got, duck(odd_dir, validation.VALIDATE_FEATURE_SOURCES_SQL))

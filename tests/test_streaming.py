@@ -1,13 +1,16 @@
 """Streams cut into several batches and stopped between them end with the
-same table as the batch job over the whole source."""
+same table as the batch job over the whole source, very late rows included."""
 
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from telegrid.plans import feature_jobs
 from telegrid.plans.features import to_output
+from telegrid.sources.telemetry import TIME_COLUMN
 from telegrid.streaming.buckets import current_frame, run_to_end, start_bucket_stream
 
 from .compare import assert_same_rows
@@ -15,6 +18,8 @@ from .compare import assert_same_rows
 BATCH = {
     "saaf": feature_jobs.angle_means_15min,
     "dmop": feature_jobs.command_group_counts_15min,
+    "evtf": feature_jobs.event_keyword_counts_15min,
+    "ftl": feature_jobs.pointing_start_counts_15min,
     "ltdata": feature_jobs.context_asof_15min,
     "power": feature_jobs.power_target_15min,
 }
@@ -25,6 +30,12 @@ BATCH = {
 def test_stream_with_restart_equals_batch(spark, request, folder, scratch_dir, name):
     odd_dir = request.getfixturevalue(folder)
     table = pq.read_table(os.path.join(odd_dir, f"{name}.parquet"))
+    # The first file holds a row 60 days after all others: they arrive late.
+    time = table.column_names.index(TIME_COLUMN[name])
+    ahead = table.slice(0, 1)
+    ahead = ahead.set_column(time, table.column_names[time], pa.array([pc.max(table[time]).as_py() + 60 * 86_400_000]))
+    table = pa.concat_tables([ahead.cast(table.schema), table])
+    pq.write_table(table, os.path.join(scratch_dir, f"{name}.parquet"))
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
     n = table.num_rows
@@ -42,5 +53,5 @@ def test_stream_with_restart_equals_batch(spark, request, folder, scratch_dir, n
     run_to_end(start_bucket_stream(spark, name, landing, folder, max_files_per_trigger=1))
 
     got = to_output(current_frame(spark, name, folder))
-    expected = BATCH[name](spark, odd_dir).toPandas()
+    expected = BATCH[name](spark, scratch_dir).toPandas()
     assert_same_rows(got, expected, key=["craft_id", "bucket_start"])
