@@ -24,7 +24,7 @@ from .common import shared, spread
 SPACE = "▁"
 #: Words whose ids, and pairs of pieces whose verdict, a task remembers before
 #: it starts afresh.
-REMEMBERED, PAIRS = 400_000, 100_000
+REMEMBERED, PAIRS = 400_000, 300_000
 
 
 class Codec:
@@ -43,6 +43,11 @@ class Codec:
         self.unknown = model.unk_id()
         self.halves = {p: self.merge(p, 2) for p in self.ids if len(p) > 1}
         self.longest = max(map(len, self.ids))
+        # The longest piece that ends in the same three characters.
+        self.reach: dict[str, int] = {}
+        for p in self.ids:
+            if len(p) > 2:
+                self.reach[p[-3:]] = max(len(p), self.reach.get(p[-3:], 0))
         # Where no piece has a space mark behind another character, every
         # path passes the boundary before a space mark.
         self.by_word = all(SPACE not in p.lstrip(SPACE) for p in self.ids)
@@ -85,13 +90,13 @@ class Codec:
     def stream(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of a text that arrives character by character."""
         window, at, done = "", 0, 0  # the last characters; how many came; how many are committed
-        apart = self.apart
+        apart, ids, reach = self.apart, self.ids, self.reach
         back = {0: (0, "")}  # position: where its last piece starts, and that piece
         for c in characters:
             window, at = (window + c)[-self.longest:], at + 1
-            for size in range(min(len(window), at), 0, -1):
+            for size in range(min(len(window), reach.get(window[-3:], 2)), 0, -1):
                 piece = window[-size:]
-                if at - size in back and (size == 1 or piece in self.ids):
+                if (piece in ids or size == 1) and at - size in back:
                     pair = back[at - size][1], piece
                     fits = apart.get(pair)
                     if fits is None:
