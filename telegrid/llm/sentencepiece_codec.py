@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,13 @@ from pyspark.sql import functions as F
 from .common import shared, spread
 
 SPACE = "▁"
-#: Words whose ids, and pairs of pieces whose verdict, a task remembers before
+#: Runs of letters or of other characters, with the space marks before them.
+RUNS = re.compile(f"{SPACE}*(?:[^\\W\\d_²³¹]+|(?:[\\W\\d_²³¹](?<!{SPACE}))+)|{SPACE}+")
+#: Runs whose ids, and pairs of pieces whose verdict, a task remembers before
 #: it starts afresh.
 REMEMBERED, PAIRS = 400_000, 300_000
+#: Texts whose ids a task holds at once.
+TEXTS = 256
 
 
 class Codec:
@@ -43,14 +47,17 @@ class Codec:
         self.unknown = model.unk_id()
         self.halves = {p: self.merge(p, 2) for p in self.ids if len(p) > 1}
         self.longest = max(map(len, self.ids))
-        # The longest piece that ends in the same three characters.
-        self.reach: dict[str, int] = {}
+        # Lengths of the pieces that end in the same three characters.
+        sizes: dict[str, set[int]] = {}
         for p in self.ids:
             if len(p) > 2:
-                self.reach[p[-3:]] = max(len(p), self.reach.get(p[-3:], 0))
-        # Where no piece has a space mark behind another character, every
-        # path passes the boundary before a space mark.
-        self.by_word = all(SPACE not in p.lstrip(SPACE) for p in self.ids)
+                sizes.setdefault(p[-3:], {1, 2}).add(len(p))
+        self.sizes = {end: sorted(some, reverse=True) for end, some in sizes.items()}
+        # Where every piece lies within one run, all paths pass the
+        # boundaries between runs.
+        self.by_run = all(RUNS.findall(p) == [p] for p in self.ids)
+        self.code = {p: np.int32(i).tobytes() for p, i in self.ids.items()}
+        self.raw = [bytes([self.byte_of[i]]) if i in self.byte_of else p.encode() for i, p in enumerate(self.pieces)]
         self.known: dict[str, bytes] = {}
         self.apart: dict[tuple[str, str], bool] = {}
 
@@ -90,24 +97,26 @@ class Codec:
     def stream(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of a text that arrives character by character."""
         window, at, done = "", 0, 0  # the last characters; how many came; how many are committed
-        apart, ids, reach = self.apart, self.ids, self.reach
-        back = {0: (0, "")}  # position: where its last piece starts, and that piece
+        apart, ids, sizes, longest = self.apart, self.ids, self.sizes, self.longest
+        back = {0: ""}  # position: the piece that ends there
         for c in characters:
-            window, at = (window + c)[-self.longest:], at + 1
-            for size in range(min(len(window), reach.get(window[-3:], 2)), 0, -1):
+            window, at = (window + c)[-longest:], at + 1
+            for size in sizes.get(window[-3:], (2, 1)):
+                before = back.get(at - size)
+                if before is None:
+                    continue
                 piece = window[-size:]
-                if (piece in ids or size == 1) and at - size in back:
-                    pair = back[at - size][1], piece
-                    fits = apart.get(pair)
+                if piece in ids or size == 1:
+                    fits = apart.get((before, piece))
                     if fits is None:
                         if len(apart) >= PAIRS:
                             apart.clear()
-                        fits = apart[pair] = not pair[0] or self.may_follow(*pair)
+                        fits = apart[before, piece] = not before or self.may_follow(before, piece)
                     if fits:
-                        back[at] = at - size, piece
+                        back[at] = piece
                         break
-            if at - done >= 2 * self.longest:
-                meeting = self._meet(back, range(max(done, at - self.longest + 1), at + 1), done)
+            if at - done >= 2 * longest:
+                meeting = self._meet(back, range(max(done, at - longest + 1), at + 1), done)
                 if meeting > done:
                     yield from self._path(back, done, meeting)
                     back = {p: x for p, x in back.items() if p >= meeting}
@@ -121,44 +130,42 @@ class Codec:
         while len(ends) > 1:
             last = max(ends)
             ends.remove(last)
-            ends.add(max(done, back[last][0]))
+            ends.add(max(done, last - len(back[last])))
         return ends.pop()
 
     @staticmethod
     def _path(back: dict, start: int, end: int) -> list[str]:
         out = []
         while end > start:
-            end, piece = back[end]
-            out.append(piece)
+            out.append(back[end])
+            end -= len(out[-1])
         return out[::-1]
 
     def _ids(self, text: str) -> bytes:
-        """The ids of a text or word, four bytes each."""
-        out: list[int] = []
-        for piece in self.stream(text):
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            else:
-                out += [self.bytes.get(b, self.unknown) for b in piece.encode("utf-8", "replace")] if self.bytes else [self.unknown]
-        ids = np.array(out, np.int32).tobytes()
+        """The ids of a text or run, four bytes each."""
+        code = self.code
+        ids = b"".join([code.get(piece) or self._spelled(piece) for piece in self.stream(text)])
         if len(text) <= 64:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
             self.known[text] = ids
         return ids
 
+    def _spelled(self, character: str) -> bytes:
+        """The ids of a character that is no piece: its bytes, or unknown."""
+        ids = [self.bytes.get(b, self.unknown) for b in character.encode("utf-8", "replace")] if self.bytes else [self.unknown]
+        return np.array(ids, np.int32).tobytes()
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; none for the empty text."""
         marked = SPACE + text.replace(" ", SPACE) if text else ""
-        words = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", marked) if self.by_word else [marked] if marked else []
+        runs = RUNS.findall(marked) if self.by_run else [marked] if marked else []
         known, find = self.known.get, self._ids
-        return np.frombuffer(b"".join([known(w) or find(w) for w in words]), np.int32)
+        return np.frombuffer(b"".join([known(r) or find(r) for r in runs]), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids that encode() gave."""
-        pieces, byte_of = self.pieces, self.byte_of
-        raw = b"".join(bytes([byte_of[i]]) if i in byte_of else pieces[i].encode() for i in ids)
-        return raw.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
 def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
@@ -173,13 +180,15 @@ def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text") -
     """
     codec = shared(docs, Codec(model_file))
 
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, restored boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = codec()
         for texts in batches:
-            ids = [None if t is None else model.encode(t) for t in texts]
-            restored = [None if t is None else model.decode(i.tolist()) == t for t, i in zip(texts, ids)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": pd.Series(restored, dtype=object)})
+            for k in range(0, len(texts), TEXTS):
+                some = texts.slice(k, TEXTS).to_pylist()
+                ids = [None if t is None else model.encode(t) for t in some]
+                restored = [None if t is None else model.decode(i.tolist()) == t for t, i in zip(some, ids)]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(restored, pa.bool_())], ["ids", "restored"])
 
     coded = spread(docs).withColumn("__coded", encode(F.col(text_col).cast("string")))
     return coded.withColumns({"ids": F.col("__coded.ids"), "restored": F.col("__coded.restored")}).drop("__coded")
