@@ -182,12 +182,10 @@ def build_features(sources: dict[str, DataFrame], cfg: FeatureConfig = DEFAULT,
 
 
 def source_frames(sources: dict[str, DataFrame], names, cfg: FeatureConfig = DEFAULT) -> dict[str, DataFrame]:
-    """Finished frames of several sources.  The per-bucket aggregates that
-    are read twice (for the grid's extent and the join) are written first,
-    as concurrent jobs; the command counts are used once and stay lazy."""
+    """Finished frames of several sources.  The per-bucket aggregates are
+    written first, as concurrent jobs, so every source is scanned once."""
     aggs = {n: aggregate_source(n, sources[n], cfg) for n in names}
-    written = materialize_all({n: a for n, a in aggs.items() if n != "dmop"})
-    return {n: finish_source(n, written.get(n, aggs[n]), cfg, write_first=False) for n in names}
+    return {n: finish_source(n, a, cfg, write_first=False) for n, a in materialize_all(aggs).items()}
 
 
 def assemble_features(frames: dict[str, DataFrame], cfg: FeatureConfig = DEFAULT,
@@ -220,6 +218,8 @@ def assemble_features(frames: dict[str, DataFrame], cfg: FeatureConfig = DEFAULT
         *[F.when(F.col(cols[0]).isNotNull(), F.struct(*cols)).alias(g) for g, cols in groups.items()],
     )
     singles = [*cfg.angles, *cfg.energy_columns, *cfg.context_columns, *([cfg.target] if with_target else [])]
+    # The fill reads its input twice: for the rows and for the day summaries.
+    packed = materialize(packed, "aligned")
     filled = forward_fill(packed, [*singles, *groups], keys, "bucket_ms", cfg.chunk_ms)
     where = {c: F.col(c) for c in singles}
     for g, cols in groups.items():
