@@ -1,13 +1,16 @@
 """Scoring documents by masked pseudo-likelihood.
 
-A small network predicts every word from the two words before and the two
-after it.  A document's score is the sum of the log probabilities that its
-words get from both sides.
+A small network predicts every word's number from the two words before and
+the two after it.  Words that share a number divide its probability by how
+often the corpus has each, so every word has a probability of its own.  A
+document's score is the sum of the log probabilities that its words get from
+both sides.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telegrid.session import materialize
+
 from .common import shared, spread, summed_over_tasks
 
 #: Words are numbered by a hash into GROUPS * GROUPS, so that a word is
@@ -26,9 +31,18 @@ EDGE = VOCABULARY
 WIDTH, REACH = 24, (-2, -1, 1, 2)
 MASKED = 8  # one word in so many is masked while training
 REMEMBERED = 500_000
+#: Words that make up at least one in so many of the corpus are known to every
+#: task; there are at most this many.  The others are looked up by a join.
+COMMON = 500_000
 CHUNK = 1 << 16
 #: Weights are summed as whole multiples of this, in any order alike.
 GRAIN = 2.0**-20
+#: The same for the logarithms of words' shares.
+FINE = 2.0**-32
+
+
+def number_of(word: str) -> int:
+    return zlib.crc32(word.encode("utf-8", "replace")) % VOCABULARY
 
 
 class Numbers:
@@ -40,7 +54,7 @@ class Numbers:
     def _new(self, word: str) -> int:
         if len(self.known) >= REMEMBERED:
             self.known.clear()
-        n = self.known[word] = zlib.crc32(word.encode("utf-8", "replace")) % VOCABULARY
+        n = self.known[word] = number_of(word)
         return n
 
     def of(self, texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -65,12 +79,25 @@ class Numbers:
             yield tuple(map(np.concatenate, zip(*held)))
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
-    numbers, total = Numbers(), np.zeros(VOCABULARY, np.int64)
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's words with their numbers and counts, in tables of bounded length."""
+    def table() -> pd.DataFrame:
+        return pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "number": [number_of(w) for w in seen], "n": list(seen.values())})
+
+    seen: Counter[str] = Counter()
     for batch in batches:
-        for _, word, _ in numbers.of(batch["text"]):
-            total += np.bincount(word, minlength=VOCABULARY)
-    return total
+        for text in batch["text"]:
+            seen.update(text.split() if text else ())
+            if len(seen) >= REMEMBERED:
+                yield table()
+                seen.clear()
+    yield table()
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """(word, number, n) for every distinct word of docs (column text)."""
+    parts = docs.mapInPandas(_count, "word string, number int, n long")
+    return materialize(parts.groupBy("word", "number").agg(F.sum("n").alias("n")), "word_counts")
 
 
 class Model:
@@ -139,14 +166,13 @@ class Model:
             w[name] -= rate * slope / (np.sqrt(squares[name]) + 1e-6)
 
 
-def train(docs: DataFrame, batch: int = 256) -> Model:
+def train(docs: DataFrame, counts: np.ndarray, batch: int = 256) -> Model:
     """The network trained on all texts of docs (column text).
 
-    Word frequencies are counted first.  Then every task trains a copy on
+    counts: how often docs has each number.  Every task trains a copy on
     masked words of its own texts, and the copies' weights are averaged by
     the number of words each has seen.
     """
-    counts = summed_over_tasks(docs, _count)
 
     def fit(batches: Iterator[pd.DataFrame]) -> np.ndarray:
         model, numbers, seen = Model(counts), Numbers(), 0
@@ -167,25 +193,43 @@ def train(docs: DataFrame, batch: int = 256) -> Model:
 def score_likelihood(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """docs with the columns n_words, log_likelihood and per_word added.
 
-    log_likelihood sums the natural logarithms of the probability that the
-    network gives each word (what white space separates) from the words on
-    both sides; per_word is their mean.  An empty or null text has no words,
-    the sum 0 and a null mean.  Repeated rows get the same score.  Existing
-    columns of these names are replaced.  The network learns from all texts.
+    log_likelihood sums the natural logarithms of the probability that each
+    word (what white space separates) has given the words on both sides;
+    per_word is their mean.  An empty or null text has no words, the sum 0
+    and a null mean.  Repeated rows get the same score.  Existing columns of
+    these names are replaced.  The network learns from all texts.
     """
     text = F.col(text_col).cast("string")
-    trained = shared(docs, train(spread(docs.select(text.alias("text")))))
-
-    @F.pandas_udf("n_words long, log_likelihood double")
+    texts = spread(docs.select(text.alias("text")))
+    words = count_words(texts)
+    totals = words.groupBy("number").agg(F.sum("n").alias("of")).toPandas()
+    counts = np.zeros(VOCABULARY, np.int64)
+    counts[totals["number"]] = totals["of"]
+    trained = shared(docs, train(texts, counts))
+
+    per_number = docs.sparkSession.createDataFrame([(k, int(n)) for k, n in enumerate(counts)], "number int, of long")
+    shares = words.join(F.broadcast(per_number), "number").withColumn("share", F.log(F.col("n") / F.col("of")))
+    common = shares.where(F.col("n") * COMMON >= int(counts.sum())).select("word", "share").toPandas()
+    known = shared(docs, dict(zip(common["word"], common["share"])))
+
+    @F.pandas_udf("n_words long, log_likelihood double, rare array<string>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        numbers, model = Numbers(), trained()
+        numbers, model, share = Numbers(), trained(), known()
         for texts in batches:
-            count, total = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+            count, total, rare = np.zeros(len(texts), np.int64), np.zeros(len(texts)), []
             for row, word, near in numbers.of(texts):
                 count += np.bincount(row, minlength=len(texts))
                 total += np.bincount(row, model.score(word, near), len(texts))
-            yield pd.DataFrame({"n_words": count, "log_likelihood": total})
-
-    scored = spread(docs).withColumn("__score", score(text))
-    mean = F.when(F.col("__score.n_words") > 0, F.col("__score.log_likelihood") / F.col("__score.n_words"))
-    return scored.withColumns({"n_words": F.col("__score.n_words"), "log_likelihood": F.col("__score.log_likelihood"), "per_word": mean}).drop("__score")
+            for row, text in enumerate(texts):
+                parts = text.split() if text else []
+                total[row] += sum(share.get(w, 0.0) for w in parts)
+                rare.append([w for w in parts if w not in share])
+            yield pd.DataFrame({"n_words": count, "log_likelihood": total, "rare": rare})
+
+    scored = materialize(spread(docs).withColumn("__score", score(text)).withColumn("__row", F.monotonically_increasing_id()), "scored")
+    rare = scored.select("__row", F.explode("__score.rare").alias("word")).join(shares.select("word", F.round(F.col("share") / FINE).cast("long").alias("share")), "word")
+    rare = rare.groupBy("__row").agg((F.sum("share") * FINE).alias("__rare"))
+    total = F.col("__score.log_likelihood") + F.coalesce("__rare", F.lit(0.0))
+    mean = F.when(F.col("__score.n_words") > 0, total / F.col("__score.n_words"))
+    return (scored.join(rare, "__row", "left").withColumns({"n_words": F.col("__score.n_words"), "log_likelihood": total, "per_word": mean})
+            .drop("__score", "__row", "__rare"))

@@ -11,9 +11,10 @@ import pytest
 import sentencepiece
 import xxhash
 
+from telegrid.llm import language_model
 from telegrid.llm.components import connected_components
 from telegrid.llm.embedding_dedup import embedding_groups
-from telegrid.llm.language_model import score_likelihood
+from telegrid.llm.language_model import COMMON, number_of, score_likelihood
 from telegrid.llm.line_dedup import dedup_lines
 from telegrid.llm.mixing import mix, mix_documents
 from telegrid.llm.neighbours import nearest
@@ -209,6 +210,17 @@ def test_likelihood_prefers_the_corpus_order_of_words(spark, none):
     assert score_likelihood(none).count() == 0
 
 
+def test_words_that_share_a_number_have_their_own_likelihood(spark, monkeypatch):
+    often = "kaban"
+    seldom = next(w for w in (f"x{k}" for k in range(100_000)) if number_of(w) == number_of(often))
+    texts = [f"lofil {often} mihut"] * 999 + [f"lofil {seldom} mihut"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for most in (COMMON, 10):  # the seldom word known to all tasks, and looked up
+        monkeypatch.setattr(language_model, "COMMON", most)
+        got = {r.doc_id: r.log_likelihood for r in score_likelihood(docs).collect()}
+        assert len(got) == 1000 and np.isclose(got[0] - got[999], np.log(999), atol=1e-3)
+
+
 def test_repeated_rows_are_kept(docs):
     twice = docs.unionAll(docs)
     assert simhash_groups(twice).count() == 240 and drop_near_duplicates(twice).count() == drop_near_duplicates(docs).count()
