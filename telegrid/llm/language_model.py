@@ -29,7 +29,7 @@ VOCABULARY = GROUPS * GROUPS
 #: The number that stands for the places before and after a text.
 EDGE = VOCABULARY
 WIDTH, REACH = 24, (-2, -1, 1, 2)
-MASKED = 8  # one word in so many is masked while training
+BLOCK = 1024  # words scored at once
 REMEMBERED = 500_000
 #: Words that make up at least one in so many of the corpus are known to every
 #: task; there are at most this many.  The others are looked up by a join.
@@ -120,47 +120,51 @@ class Model:
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights.values()]).astype(np.float64)
 
-    def hidden(self, near: np.ndarray) -> np.ndarray:
+    def predict(self, near: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Logarithms of the weights of all groups, and of all places in the
+        given group, with the layers that they come from.  The largest is 0."""
         w = self.weights
-        return np.tanh(sum(w["words"][near[:, k]] * w["places"][k] for k in range(len(REACH))))
-
-    def logs(self, h: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log probabilities of all groups, and of all places in the given group."""
-        w = self.weights
-        out = []
-        for x in (h @ w["group_out"] + self.group_bias, (h + w["group_in"][group]) @ w["word_out"] + self.word_bias[group]):
+        around = w["words"].take(near, axis=0)
+        h = np.tanh(np.einsum("nkd,kd->nd", around, w["places"]))
+        inside = h + w["group_in"].take(group, axis=0)
+        by_group, by_place = h @ w["group_out"] + self.group_bias, inside @ w["word_out"] + self.word_bias.take(group, axis=0)
+        for x in (by_group, by_place):
             x -= x.max(axis=1, keepdims=True)
-            out.append(x - np.log(np.exp(x).sum(axis=1, keepdims=True)))
-        return out[0], out[1]
+        return by_group, by_place, around, h, inside
 
     def score(self, word: np.ndarray, near: np.ndarray) -> np.ndarray:
-        """Each word's log probability given its neighbours."""
-        group, place = word // GROUPS, word % GROUPS
-        rows = np.arange(len(word))
-        by_group, by_place = self.logs(self.hidden(near), group)
-        return by_group[rows, group] + by_place[rows, place]
+        """The log probability of each word's number given its neighbours."""
+        out = np.empty(len(word))
+        for k in range(0, len(word), BLOCK):
+            group, place = np.divmod(word[k:k + BLOCK], GROUPS)
+            rows = np.arange(len(group))
+            by_group, by_place, *_ = self.predict(near[k:k + BLOCK], group)
+            out[k:k + BLOCK] = sum(x[rows, own] - np.log(np.exp(x).sum(axis=1)) for x, own in ((by_group, group), (by_place, place)))
+        return out
 
     def step(self, word: np.ndarray, near: np.ndarray, squares: dict[str, np.ndarray], rate: float = 0.1) -> None:
         """One step of gradient descent with a rate of its own per weight."""
         w, rows = self.weights, np.arange(len(word))
-        group, place = word // GROUPS, word % GROUPS
-        h = self.hidden(near)
-        by_group, by_place = (np.exp(x) for x in self.logs(h, group))
-        by_group[rows, group] -= 1
-        by_place[rows, place] -= 1
-        by_group /= len(word)
-        by_place /= len(word)
+        group, place = np.divmod(word, GROUPS)
+        by_group, by_place, around, h, inside = self.predict(near, group)
+        for x, own in ((by_group, group), (by_place, place)):
+            np.exp(x, out=x)
+            x /= x.sum(axis=1, keepdims=True)
+            x[rows, own] -= 1
+            x /= len(word)
         back = by_place @ w["word_out"].T
         inner = (back + by_group @ w["group_out"].T) * (1 - h * h)
-        slopes = {"group_out": h.T @ by_group, "word_out": (h + w["group_in"][group]).T @ by_place,
-                  "group_in": np.eye(GROUPS, dtype=np.float32)[group].T @ back,
-                  "places": np.stack([(w["words"][near[:, k]] * inner).sum(0) for k in range(len(REACH))])}
-        touched, at = np.unique(near, return_inverse=True)
-        at, slope = at.reshape(near.shape), np.zeros((len(touched), WIDTH), np.float32)
-        for k in range(len(REACH)):
-            np.add.at(slope, at[:, k], inner * w["places"][k])
-        squares["words"][touched] += slope * slope
-        w["words"][touched] -= rate * slope / (np.sqrt(squares["words"][touched]) + 1e-6)
+        slopes = {"group_out": h.T @ by_group, "word_out": inside.T @ by_place,
+                  "group_in": np.eye(GROUPS, dtype=np.float32).take(group, axis=0).T @ back,
+                  "places": np.einsum("nkd,nd->kd", around, inner)}
+        order = np.argsort(near, axis=None, kind="stable")
+        met = near.ravel().take(order)
+        starts = np.flatnonzero(np.r_[True, met[1:] != met[:-1]])
+        touched = met[starts]
+        slope = np.add.reduceat((inner[:, None] * w["places"]).reshape(-1, WIDTH).take(order, axis=0), starts)
+        total = squares["words"].take(touched, axis=0) + slope * slope
+        squares["words"][touched] = total
+        w["words"][touched] -= rate * slope / (np.sqrt(total) + 1e-6)
         for name, slope in slopes.items():
             squares[name] += slope * slope
             w[name] -= rate * slope / (np.sqrt(squares[name]) + 1e-6)
@@ -169,9 +173,9 @@ class Model:
 def train(docs: DataFrame, counts: np.ndarray, batch: int = 256) -> Model:
     """The network trained on all texts of docs (column text).
 
-    counts: how often docs has each number.  Every task trains a copy on
-    masked words of its own texts, and the copies' weights are averaged by
-    the number of words each has seen.
+    counts: how often docs has each number.  Every task trains a copy that
+    predicts each word of its own texts once, in random order, and the
+    copies' weights are averaged by the number of words each has seen.
     """
 
     def fit(batches: Iterator[pd.DataFrame]) -> np.ndarray:
@@ -180,10 +184,10 @@ def train(docs: DataFrame, counts: np.ndarray, batch: int = 256) -> Model:
         rng = np.random.default_rng(4)
         for rows in batches:
             for _, word, near in numbers.of(rows["text"]):
-                masked = rng.permutation(len(word))[: -(-len(word) // MASKED)]
-                for k in range(0, len(masked), batch):
-                    model.step(word[masked[k:k + batch]], near[masked[k:k + batch]], squares)
-                seen += len(masked)
+                order = rng.permutation(len(word))
+                for k in range(0, len(order), batch):
+                    model.step(word[order[k:k + batch]], near[order[k:k + batch]], squares)
+                seen += len(order)
         return np.r_[np.rint(model.flat() / GRAIN) * seen, seen]
 
     total = summed_over_tasks(docs, fit)

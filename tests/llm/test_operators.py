@@ -221,6 +221,14 @@ def test_words_that_share_a_number_have_their_own_likelihood(spark, monkeypatch)
         assert len(got) == 1000 and np.isclose(got[0] - got[999], np.log(999), atol=1e-3)
 
 
+def test_likelihood_learns_from_every_word(spark):
+    rng = random.Random(8)
+    texts = [" ".join(WORDS[(a + k) % 12] for k in range(20)) for a in (rng.randrange(12) for _ in range(1600))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # Neighbours settle every word; an eighth of the words is too few to learn it.
+    assert score_likelihood(docs).selectExpr("avg(per_word)").first()[0] > -0.4
+
+
 def test_repeated_rows_are_kept(docs):
     twice = docs.unionAll(docs)
     assert simhash_groups(twice).count() == 240 and drop_near_duplicates(twice).count() == drop_near_duplicates(docs).count()
