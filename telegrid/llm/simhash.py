@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.session import materialize
@@ -52,14 +52,21 @@ def fingerprint(text: str | None, shingle: int, chunk: int = 1 << 16) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
-    """(id, fp) per row of docs; fp holds the fingerprint's 64 bits as a long."""
+    """(id, print, fp) per row of docs; fp holds the fingerprint's 64 bits as a
+    long, print identifies the text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             fp = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"id": batch["id"], "fp": fp.view(np.int64)})
+            yield pd.DataFrame({"id": batch["id"], "print": batch["print"], "fp": fp.view(np.int64)})
 
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return spread(rows).mapInPandas(run, "id long, fp long")
+    own, text = _keys(id_col, text_col)
+    rows = docs.select(own.alias("id"), text.alias("print"), F.col(text_col).cast("string").alias("text"))
+    return spread(rows).mapInPandas(run, "id long, print long, fp long")
+
+
+def _keys(id_col: str, text_col: str) -> tuple[Column, Column]:
+    """What tells rows apart: the id, and a hash of the text."""
+    return F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)), F.xxhash64(F.col(text_col).cast("string"))
 
 
 def flips(bits: int, most: int) -> np.ndarray:
@@ -82,7 +89,8 @@ def meet(prefix_bits: int, half: int, radius: int) -> Callable[[pd.DataFrame], p
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         prefix, part, width = (int(group[c].iloc[0]) for c in ("prefix", "part", "width"))
-        fp, ids = group["fp"].to_numpy().view(np.uint64), group["id"].to_numpy()
+        own = group["fp"].to_numpy()
+        fp = own.view(np.uint64)
         away = (fp >> np.uint64(low)) ^ np.uint64(prefix) if prefix_bits else np.zeros(len(fp), np.uint64)
         base, spent = fp ^ (away << np.uint64(low) if prefix_bits else away), np.bitwise_count(away)
         variants, owners = [], []
@@ -100,15 +108,15 @@ def meet(prefix_bits: int, half: int, radius: int) -> Callable[[pd.DataFrame], p
         pairs = np.unique(owner[same].astype(np.int64) * len(fp) + owner[same + 1])
         a, b = pairs // len(fp), pairs % len(fp)
         near = np.bitwise_count(fp[a] ^ fp[b]) <= radius
-        a, b = forest(ids[a[near]], ids[b[near]])
+        a, b = forest(own[a[near]], own[b[near]])
         return pd.DataFrame({"a": a, "b": b})
 
     return run
 
 
 def link_fingerprints(distinct: DataFrame, radius: int = 4, variants_per_task: int = 4_000_000) -> DataFrame:
-    """Links (a, b) that join all rows of `distinct` (fp, id) at most `radius`
-    bits apart into the same groups.
+    """Links (a, b) between fingerprints that join all of `distinct` (fp) at most
+    `radius` bits apart into the same groups.
 
     Every fp must occur once.  At most a few thousand fingerprints then share
     a variant, whatever the data.  A first-bits partition that holds far more
@@ -124,8 +132,8 @@ def link_fingerprints(distinct: DataFrame, radius: int = 4, variants_per_task: i
     parts = F.ceil(F.log2(F.greatest(F.lit(1.0), F.col("count") * ball / variants_per_task)))
     width = materialize(load.select("prefix", F.least(F.lit(11), parts).cast("int").alias("width")), "loads")
     near = F.explode(F.array(*(F.lit(int(m)).cast("long") for m in flips(bits, half)))).alias("away")
-    sent = (distinct.select("fp", "id", prefix.alias("own"), near)
-            .select("fp", "id", F.col("own").bitwiseXOR(F.col("away")).alias("prefix"))
+    sent = (distinct.select("fp", prefix.alias("own"), near)
+            .select("fp", F.col("own").bitwiseXOR(F.col("away")).alias("prefix"))
             .join(width, "prefix", "left").fillna(0, "width")
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.pow(F.lit(2), "width").cast("int") - 1))))
     divided = width.where("width > 0").agg(F.sum(F.pow(F.lit(2), "width").cast("int"))).first()[0] or 0
@@ -133,6 +141,19 @@ def link_fingerprints(distinct: DataFrame, radius: int = 4, variants_per_task: i
             .applyInPandas(meet(bits, half, radius), "a long, b long"))
 
 
+def _group(prints: DataFrame, radius: int) -> DataFrame:
+    """(fp, group, first) per distinct fingerprint of `prints`.
+
+    group is the smallest fingerprint reachable by links, first the smallest
+    (id, print) of the group's rows.  Fingerprints are linked, not ids, so
+    unlike texts stay apart if they have the same id or none.
+    """
+    distinct = materialize(prints.groupBy("fp").agg(F.min(F.struct("id", "print")).alias("first")), "distinct_fingerprints")
+    groups = connected_components(link_fingerprints(distinct, radius)).withColumnRenamed("id", "fp")
+    whole = materialize(distinct.join(groups, "fp", "left").select("fp", F.coalesce("component_id", "fp").alias("group"), "first"), "groups")
+    return whole.drop("first").join(whole.groupBy("group").agg(F.min("first").alias("first")), "group")
+
+
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
     """(id, fp, component_id) per row of docs.
 
@@ -142,26 +163,29 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A text with fewer than `shingle` words is one shingle; a null, empty or
     blank text has fingerprint 0 and is linked like any other.  Repeated rows
     stay, each with the same result.  A row without an id counts as the
-    largest id and returns null as its id (and as its component, if alone).
+    largest id and returns null as its id; component_id is null if no row of
+    the group has an id.  Unlike texts with the same id are not linked by it,
+    but their groups have the same component_id if it is the smallest in both.
     Other columns are not read.
     """
     prints = materialize(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    distinct = materialize(prints.groupBy("fp").agg(F.min("id").alias("id")), "distinct_fingerprints")
-    groups = connected_components(link_fingerprints(distinct, radius))
-    whole = materialize(distinct.join(groups, "id", "left").select("fp", F.coalesce("component_id", "id").alias("component_id")), "groups")
+    whole = materialize(_group(prints, radius).select("fp", F.col("first.id").alias("component_id")), "group_ids")
     given = lambda c: F.when(F.col(c) != NO_ID, F.col(c)).alias(c)
     return prints.join(whole, "fp").select(given("id"), "fp", given("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The rows of docs whose id is the smallest of its SimHash group.
+    """One row of docs for every SimHash group: one with its smallest id.
 
-    Of repeated rows with that id one stays; rows without an id count as one
-    document that comes last.
+    Rows without an id come last.  Among different texts with that id the
+    choice is arbitrary, but the same on every run.
     """
-    groups = simhash_groups(docs, id_col, text_col, shingle, radius)
-    first = groups.where(F.col("id").eqNullSafe(F.col("component_id")))
-    keep = materialize(first.groupBy(F.coalesce("id", F.lit(NO_ID)).alias("__keep")).agg(F.count("*").alias("__rows")), "kept_ids")
-    own = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
-    kept = docs.join(keep, own == F.col("__keep"), "left_semi")
-    return kept if keep.where("__rows > 1").isEmpty() else kept.dropDuplicates([id_col])
+    prints = materialize(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
+    firsts = _group(prints, radius).select("first.*").distinct()
+    keep = materialize(firsts.select(F.col("id").alias("__id"), F.col("print").alias("__print")), "kept_rows")
+    own, text = _keys(id_col, text_col)
+    same = lambda a, b: (a == F.col("__id")) & (b == F.col("__print"))
+    kept = docs.join(keep, same(own, text), "left_semi")
+    if prints.join(keep, same(F.col("id"), F.col("print")), "left_semi").count() == keep.count():
+        return kept
+    return kept.withColumns({"__id": own, "__print": text}).dropDuplicates(["__id", "__print"]).drop("__id", "__print")

@@ -93,6 +93,18 @@ def test_simhash_equals_all_pairs(docs, rows, none):
     assert simhash_groups(none).count() == 0
 
 
+def test_unlike_texts_are_not_grouped_by_their_ids(spark):
+    rng = random.Random(12)
+    a, b, c = (" ".join(rng.choice(WORDS) for _ in range(80)) for _ in range(3))
+    for shared in (None, 7):
+        rows = [(5, a), (9, b), (shared, a + " "), (shared, b + " "), (shared, c), (shared, c)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        got = sorted(((r.id or 0, r.component_id) for r in simhash_groups(docs).collect()), key=str)
+        assert got == sorted([(5, 5), (9, shared or 9), *((shared or 0, x) for x in (5, shared or 9, shared, shared))], key=str)
+        kept = sorted(r.text.strip() for r in drop_near_duplicates(docs).collect())
+        assert kept == sorted([a, b, c])
+
+
 def vectors(spark, n=300):
     rng = np.random.default_rng(0)
     v = rng.normal(size=(n, 24))
