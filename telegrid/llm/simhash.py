@@ -102,10 +102,18 @@ def meet(prefix_bits: int, half: int, radius: int) -> Callable[[pd.DataFrame], p
                 variants.append((base[mine, None] ^ fit).ravel())
                 owners.append(np.repeat(mine.astype(np.int32), len(fit)))
         variant, owner = np.concatenate(variants), np.concatenate(owners)
-        order = np.argsort(variant)
+        # For an odd radius two owners of a variant can be a bit too far apart,
+        # but none is from an owner nearer to the variant: all are compared with
+        # the nearest.  For an even radius any chain of owners will do.
+        odd = radius % 2 == 1
+        order = np.lexsort((np.bitwise_count(fp[owner] ^ variant), variant)) if odd else np.argsort(variant)
         variant, owner = variant[order], owner[order]
         same = np.flatnonzero(variant[1:] == variant[:-1])
-        pairs = np.unique(owner[same].astype(np.int64) * len(fp) + owner[same + 1])
+        first = same
+        if odd:
+            starts = np.flatnonzero(np.r_[True, variant[1:] != variant[:-1]])
+            first = starts[np.searchsorted(starts, same, side="right") - 1]
+        pairs = np.unique(owner[first].astype(np.int64) * len(fp) + owner[same + 1])
         a, b = pairs // len(fp), pairs % len(fp)
         near = np.bitwise_count(fp[a] ^ fp[b]) <= radius
         a, b = forest(own[a[near]], own[b[near]])

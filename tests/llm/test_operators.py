@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 import xxhash
@@ -21,7 +22,7 @@ from telegrid.llm.neighbours import nearest
 from telegrid.llm.quality import score_quality
 from telegrid.llm.sentencepiece_codec import encode_documents
 from telegrid.llm.sharding import assign_shards
-from telegrid.llm.simhash import drop_near_duplicates, simhash_groups
+from telegrid.llm.simhash import drop_near_duplicates, meet, simhash_groups
 from telegrid.llm.toxicity import score_toxicity
 
 SCHEMA = "doc_id long, text string, source string, id long, size string"
@@ -93,6 +94,16 @@ def test_simhash_equals_all_pairs(docs, rows, none):
     assert simhash_groups(none).count() == 0
 
 
+@pytest.mark.parametrize("radius, bits, n, trials", [(1, 7, 40, 100), (2, 9, 40, 50), (3, 12, 40, 50)])
+def test_fingerprints_that_meet_equal_all_pairs(radius, bits, n, trials):
+    run = meet(0, (radius + 1) // 2, radius)
+    for seed in range(trials):
+        fp = sorted(random.Random(seed).sample(range(1 << bits), n))
+        links = run(pd.DataFrame({"fp": np.array(fp, np.int64), "prefix": 0, "part": 0, "width": 0}))
+        want = groups(n, [(i, j) for i in range(n) for j in range(i) if (fp[i] ^ fp[j]).bit_count() <= radius])
+        assert groups(n, [(fp.index(a), fp.index(b)) for a, b in zip(links["a"], links["b"])]) == want
+
+
 def test_unlike_texts_are_not_grouped_by_their_ids(spark):
     rng = random.Random(12)
     a, b, c = (" ".join(rng.choice(WORDS) for _ in range(80)) for _ in range(3))
