@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from .common import read_table
 from .embedding_dedup import embedding_groups
+from .hard_negatives import hard_negatives
 from .language_model import score_likelihood
 from .line_dedup import dedup_lines
 from .mixing import mix
 from .neighbours import nearest
+from .personal_data import CERTAIN, find_personal_data
 from .quality import score_quality
 from .sentencepiece_codec import encode_documents
 from .sharding import assign_shards
 from .simhash import simhash_groups
 from .toxicity import score_toxicity
+from .whitening import whiten
 
 SHARDS = 40
 
@@ -97,3 +100,29 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out("doc_id"))
     scored = score_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"), labels)
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document: how many of each kind, and where."""
+    found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    certain = F.filter("personal_data", lambda s: s["kind"].isin(*CERTAIN))
+    count = lambda kind: F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, CERTAIN), F.sha2(listed(certain).cast("binary"), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 16 whitened principal components of the table."""
+    white = whiten(read_table(spark, data_dir, "embeddings"), components=16, scale=64, offset=1_000_000)
+    return white.withColumnRenamed("id", "vec_id")
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every embedding with an id divisible by 100.
+
+    Labels of ids divisible by 7 are moved on by one first, so that some near
+    neighbours carry another label.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,16 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+def finite(vector: str) -> Column:
+    """Whether a column of doubles is given and has neither null nor non-finite entries."""
+    return F.col(vector).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+
+
+def padded(vector: str, dims: int) -> Column:
+    """A column of doubles with zeros behind it, up to `dims` entries."""
+    return F.concat(F.col(vector), F.array_repeat(F.lit(0.0), F.lit(dims) - F.size(vector)))
+
+
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """(id, v) of the rows whose vector has a direction.
 
@@ -26,8 +36,6 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     component are left out, as are rows without an id.  An id given several
     times keeps its smallest vector.
     """
-    v = F.col(vector_col).cast("array<double>")
-    finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), v.alias("v")).where("id is not null and v is not null")
-    rows = rows.where(finite & F.exists("v", lambda x: x != 0.0))
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
+    rows = rows.where(F.col("id").isNotNull() & finite("v") & F.exists("v", lambda x: x != 0.0))
     return rows.groupBy("id").agg(F.min("v").alias("v"))
