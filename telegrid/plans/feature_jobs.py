@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, SOURCES
+from ..functions.time import from_epoch_ms
 from ..operators.resample import densify, resample_agg
 from ..session import materialize_all
 from ..sources.telemetry import TIME_COLUMN, read_sources, read_table, split_period, training_cut
@@ -91,6 +92,21 @@ def time_grid_15min(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_output(out, keys=(*K, "source"))
 
 
+def count_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time that ends the training period, and every source's rows on
+    either side of it."""
+    cut = training_cut(read_table(spark, data_dir, "power", ["ut_ms"]))
+    parts = []
+    for name in SOURCES:
+        t = F.col(TIME_COLUMN[name])
+        sides = F.array(F.struct(F.lit("training").alias("period"), F.count_if(t < cut).alias("n_rows")),
+                        F.struct(F.lit("test").alias("period"), F.count_if(t >= cut).alias("n_rows")))
+        rows = read_table(spark, data_dir, name, [TIME_COLUMN[name]]).agg(sides.alias("sides"))
+        parts.append(rows.select(F.lit(name).alias("source"), F.inline("sides")))
+    counts = reduce(DataFrame.unionByName, parts)
+    return counts.select("source", "period", from_epoch_ms(F.lit(cut)).alias("cut_time"), "n_rows")
+
+
 def build_training_features(spark: SparkSession, data_dir: str, cut_ms: int | None = None) -> DataFrame:
     """The labelled feature table of the training period (before the cut)."""
     sources = read_sources(spark, data_dir)

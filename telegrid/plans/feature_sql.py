@@ -221,11 +221,10 @@ TIME_GRID_15MIN_SQL = "\nUNION ALL\n".join(
 )
 
 
-# Training/test cut: the UTC day boundary at or before 75% of the target span.
-CUT_SQL = f"""
-SELECT CASE WHEN c <= lo THEN lo - lo % 86400000 + 86400000 ELSE c END AS cut
-FROM (SELECT lo, hi, (lo + CAST(floor(0.75 * (hi - lo)) AS BIGINT)) - (lo + CAST(floor(0.75 * (hi - lo)) AS BIGINT)) % 86400000 AS c
-      FROM (SELECT min(ut_ms) AS lo, max(ut_ms) AS hi FROM power))
+# Training/test cut: three quarters of the target's UTC days, rounded down.
+CUT_SQL = """
+SELECT (lo // 86400000 + (3 * (hi // 86400000 - lo // 86400000 + 1)) // 4) * 86400000 AS cut
+FROM (SELECT min(ut_ms) AS lo, max(ut_ms) AS hi FROM power)
 """
 
 _FEATURE_ORDER = [
@@ -287,3 +286,9 @@ FROM filled
 
 TRAINING_FEATURES_SQL = _features_sql("train")
 TEST_FEATURES_SQL = _features_sql("test")
+
+TRAINING_CUT_SQL = f"WITH cut AS ({CUT_SQL})" + " UNION ALL ".join(
+    f"""
+SELECT '{t}' AS source, '{period}' AS period, make_timestamp((SELECT cut FROM cut) * 1000) AS cut_time, count(*) AS n_rows
+FROM {t} WHERE {"utb_ms" if t == "ftl" else "ut_ms"} {op} (SELECT cut FROM cut)"""
+    for t in ("saaf", "dmop", "ftl", "evtf", "ltdata", "power") for period, op in (("training", "<"), ("test", ">=")))

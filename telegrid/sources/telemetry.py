@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import SOURCES
+from ..config import CHUNK_MS, SOURCES
 
 # The time column each source is bucketed on.
 TIME_COLUMN = {"saaf": "ut_ms", "dmop": "ut_ms", "ftl": "utb_ms", "evtf": "ut_ms", "ltdata": "ut_ms", "power": "ut_ms"}
@@ -55,18 +55,16 @@ def split_period(sources: dict[str, DataFrame], cut_ms: int, part: str) -> dict[
     return out
 
 
-def training_cut(power: DataFrame, fraction: float = 0.75, align_ms: int = 24 * 60 * 60 * 1000) -> int:
-    """The default training/test cut: the day boundary at or before the
-    given fraction of the target's time span (all series share one span).
+def training_cut(power: DataFrame, fraction: float = 0.75) -> int:
+    """The default training/test cut in epoch milliseconds.
 
-    Computes one two-value aggregate; returns epoch milliseconds.
+    Of the UTC days from the target's first reading to its last, both
+    counted, `fraction` rounded down are for training; all series share the
+    cut.  Computes one two-value aggregate.
     """
-    row = power.agg(F.min("ut_ms").alias("lo"), F.max("ut_ms").alias("hi")).first()
-    if row is None or row["lo"] is None:
+    lo, hi = power.agg(F.min("ut_ms"), F.max("ut_ms")).first()
+    if lo is None:
         raise ValueError("the target table is empty")
-    lo, hi = int(row["lo"]), int(row["hi"])
-    point = lo + int(fraction * (hi - lo))
-    cut = point - point % align_ms
-    if cut <= lo:
-        cut = lo - lo % align_ms + align_ms
-    return cut
+    first = lo // CHUNK_MS
+    days = hi // CHUNK_MS - first + 1
+    return (first + int(fraction * days)) * CHUNK_MS

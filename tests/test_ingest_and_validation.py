@@ -1,7 +1,9 @@
+import csv
 import os
 
 from telegrid.plans import validation
-from telegrid.sources.csv_files import read_csv_files
+from telegrid.sources.csv_files import read_csv_files, read_headers
+from telegrid.sources.tables import ingest
 
 from .compare import assert_same_rows, duck
 
@@ -41,3 +43,37 @@ def test_csv_text_is_kept_but_for_na_and_empty_fields(spark, scratch_dir):
 def test_validation_matches_reference_sql(spark, odd_dir):
     got = validation.validate_feature_sources(spark, odd_dir)
     assert_same_rows(got, duck(odd_dir, validation.VALIDATE_FEATURE_SOURCES_SQL))
+
+
+def test_csv_text_with_quotes_line_breaks_and_backslashes(spark, scratch_dir):
+    # Made-up descriptions, written by another tool.
+    rows = [['say "hi", now', "1"], ["two\nlines", "2"], ["back\\slash\\", "3"], ['"', "4"], ["a,b", "5"]]
+    for name, order in (("text [1].csv", slice(None)), ("other,name.csv", slice(None, None, -1))):
+        with open(os.path.join(scratch_dir, name), "w", newline="") as f:
+            csv.writer(f).writerows([["the, text", "n"][order], *(r[order] for r in rows)])
+    df, missing = read_csv_files(spark, [os.path.join(scratch_dir, n) for n in ("text [1].csv", "other,name.csv")])
+    assert not missing and sorted(map(tuple, df.select("the, text", "n").collect())) == sorted((t, int(n)) for t, n in rows * 2)
+
+
+def test_headers_take_one_job_however_many_files(spark, scratch_dir):
+    for i in range(30):
+        with open(os.path.join(scratch_dir, f"{i}.csv"), "w") as f:
+            f.write(f"x,y{i % 3}\n{i},1\n")
+    jobs = []
+    for n in (3, 30):
+        spark.sparkContext.setJobGroup(f"headers-{n}", "")
+        found, missing = read_headers(spark, [os.path.join(scratch_dir, f"{i}.csv") for i in range(n)])
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"headers-{n}")))
+        assert len(found) == n and not missing
+    assert jobs == [1, 1]
+
+
+def test_table_without_a_readable_file_keeps_its_rows(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "a.csv")
+    with open(path, "w") as f:
+        f.write("x\n1\n")
+    store = os.path.join(scratch_dir, "store")
+    assert ingest(spark, {"t": [path]}, store)["t"]["written"]
+    gone = [os.path.join(scratch_dir, "gone.csv")]
+    assert ingest(spark, {"t": gone}, store) == {"t": {"missing": gone, "written": False}}
+    assert [r.x for r in spark.read.parquet(f"{store}/t").collect()] == [1]
