@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import pickle
+import sys
+import uuid
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -50,10 +53,22 @@ def spread(df: DataFrame) -> DataFrame:
 def shared(df: DataFrame, value: object) -> Callable[[], object]:
     """A function that gives tasks a copy of `value`, sent once per executor.
 
-    Call it once per task.  The value's class travels with it.
+    Call it once per task.  The value's class travels with it.  A Python
+    worker keeps its copy for the next tasks, with what the value has
+    remembered by then, until it needs another one.
     """
     sent = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: pickle.loads(sent.value)
+    key, shelf = uuid.uuid4().hex, "telegrid_shared_value"
+
+    def get() -> object:
+        kept = sys.modules.setdefault(shelf, ModuleType(shelf))
+        if getattr(kept, "key", None) != key:
+            kept.key, kept.value = None, None
+            kept.value = pickle.loads(sent.value)
+            kept.key = key
+        return kept.value
+
+    return get
 
 
 def summed_over_tasks(df: DataFrame, partial: Callable[[Iterator[pd.DataFrame]], np.ndarray], blocks: int = 16) -> np.ndarray:
