@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telegrid.session import materialize
+
 from .common import labelled_sample, shared, spread
 
 #: Common English insults.
@@ -51,33 +53,29 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"label": batch["label"], "features": found, "patterns": hits})
 
 
-def presence(rows: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
-    """A matrix that says which rows have which of the chosen features."""
-    at = np.full(FEATURES, -1, np.int32)
-    at[chosen] = np.arange(len(chosen))
-    out = np.zeros((len(rows), len(chosen)), np.float32)
-    for i, row in enumerate(rows):
-        hit = at[row]
-        out[i, hit[hit >= 0]] = 1
-    return out
-
-
-def telling(rows: list[np.ndarray], toxic: np.ndarray, most: int, precision: float, least_rows: int = 4) -> np.ndarray:
+def telling(rows: DataFrame, most: int, precision: float, least_rows: int = 4) -> list[int]:
     """The features most bound to toxic rows, by a z-score of their counts.
 
-    At least the share `precision` of the rows that have one are toxic.  Of
-    features found in the same rows, as in copies of one text, one is kept.
+    rows: (row, toxic, features).  At least the share `precision` of the rows
+    that have a feature are toxic.  Of features found in the same rows, as in
+    copies of one text, one is kept.
     """
-    count = lambda some: np.bincount(np.concatenate([rows[i] for i in some]), minlength=FEATURES) if len(some) else np.zeros(FEATURES)
-    bad = np.flatnonzero(toxic > 0.5)
-    inside, everywhere = count(bad), count(range(len(rows)))
-    share = len(bad) / max(1, len(rows))
-    z = (inside - share * everywhere) / np.sqrt(np.maximum(share * (1 - share) * everywhere, 1e-9))
-    z[(inside < least_rows) | (inside < precision * everywhere)] = 0
-    best = np.argsort(-z, kind="stable")[:4 * most]
-    best = best[z[best] > 4]
-    _, first = np.unique(presence(rows, best), axis=1, return_index=True)
-    return best[np.sort(first)][:most]
+    n, bad = rows.agg(F.count("*"), F.count_if("toxic")).first()
+    share = bad / max(1, n)
+    # Rows get random numbers; features whose numbers add up alike are in the same rows.
+    found = rows.select("toxic", F.xxhash64("row").alias("key"), F.explode("features").alias("feature"))
+    counts = found.groupBy("feature").agg(F.count_if("toxic").alias("inside"), F.count("*").alias("n"), F.bit_xor("key").alias("key"))
+    z = (F.col("inside") - share * F.col("n")) / F.sqrt(F.greatest(share * (1 - share) * F.col("n"), F.lit(1e-9)))
+    bound = counts.where((F.col("inside") >= least_rows) & (F.col("inside") >= precision * F.col("n")) & (z > 4)).withColumn("z", z)
+    best = bound.groupBy("key").agg(F.max(F.struct("z", -F.col("feature"))).alias("best")).orderBy(F.desc("best")).limit(most)
+    return sorted(-r[0] for r in best.select("best.col2").collect())
+
+
+def having(rows: DataFrame, chosen: list[int]) -> pd.DataFrame:
+    """The rows in order, each with the places in `chosen` of the features it has."""
+    wanted = F.array_intersect("features", F.lit(chosen).cast("array<int>")).alias("features")
+    out = rows.select("row", "label", "patterns", wanted).toPandas().sort_values("row", ignore_index=True)
+    return out.assign(features=[np.searchsorted(chosen, f) for f in out["features"]])
 
 
 def label_model(votes: np.ndarray, prior: float, rounds: int = 30) -> np.ndarray:
@@ -106,34 +104,40 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 30) -> np.ndarray
     return chance
 
 
-def linear_classifier(x: np.ndarray, chance: np.ndarray, rounds: int = 800, decay: float = 1e-5) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression on posterior labels."""
-    x = np.c_[x, np.ones(len(x), np.float32)]
-    w, m, v = np.zeros((3, x.shape[1]), np.float32)
-    chance = chance.astype(np.float32)
+def linear_classifier(rows: list[np.ndarray], terms: int, chance: np.ndarray, rounds: int = 800, decay: float = 1e-5) -> tuple[np.ndarray, float]:
+    """Weights of the terms and bias of a logistic regression on posterior
+    labels.  rows: which terms each row has."""
+    row, term = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows).astype(int)
+    w, m, v = np.zeros((3, terms + 1))
     for step in range(1, rounds + 1):
-        error = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - chance
-        slope = error @ x / len(x) + decay * np.r_[w[:-1], 0]
+        odds = np.bincount(row, w[term], len(rows)) + w[-1]
+        error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - chance
+        slope = np.r_[np.bincount(term, error[row], terms) / len(rows) + decay * w[:-1], error.mean()]
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope**2
         w = w - 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return w[:-1], float(w[-1])
 
 
-def learn(rows: list[np.ndarray], patterns: np.ndarray, label: np.ndarray, voters: int = 200, terms: int = 2000) -> tuple[dict[int, float], float]:
-    """(weight per feature, bias) from a sample's features and labels.
+def learn(rows: DataFrame, voters: int = 200, terms: int = 2000) -> tuple[dict[int, float], float]:
+    """(weight per feature, bias) from a sample: (row, label, features, patterns).
 
-    The labels only choose voters and give the share of toxic rows.
+    The labels only choose voters and give the share of toxic rows.  Features
+    are counted in Spark; the driver sees which rows have the chosen ones.
     """
-    if not label.any():
+    if not rows.where("label = 1").limit(1).count():
         return {}, -5.0
-    insults = np.array([numbers(w)[0] for w in INSULTS])
-    chosen = np.unique(np.r_[insults, telling(rows, label, voters, 0.7)])
-    votes = np.c_[presence(rows, chosen), patterns.astype(np.float32)]
-    votes = votes[:, votes.any(axis=0)]
-    chance = label_model(votes, float(np.clip(label.mean(), 0.001, 0.999)))
-    terms_ = np.unique(np.r_[chosen, telling(rows, chance, terms, 0.7)])
-    weights, bias = linear_classifier(presence(rows, terms_), chance)
-    return dict(zip(terms_.tolist(), weights.tolist())), bias
+    insults = [numbers(w)[0] for w in INSULTS]
+    chosen = sorted({*insults, *telling(rows.withColumn("toxic", F.col("label") == 1), voters, 0.7)})
+    found = having(rows, chosen)
+    votes = np.zeros((len(found), len(chosen) + len(PATTERNS)), np.float32)
+    for vote, has in zip(votes, found["features"]):
+        vote[has] = 1
+    votes[:, len(chosen):] = found["patterns"].tolist()
+    chance = label_model(votes[:, votes.any(axis=0)], float(np.clip(found["label"].mean(), 0.001, 0.999)))
+    likely = rows.sparkSession.createDataFrame(pd.DataFrame({"row": found["row"], "toxic": chance > 0.5}))
+    known = sorted({*chosen, *telling(rows.join(likely, "row"), terms, 0.7)})
+    weights, bias = linear_classifier(having(rows, known)["features"].tolist(), len(known), chance)
+    return dict(zip(known, weights.tolist())), bias
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
@@ -147,10 +151,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     words and gets the score of none.  Repeated rows get the same score.
     """
     text = F.col(text_col).cast("string")
-    sample = labelled_sample(docs.select(F.col(id_col), text.alias("text")), labels, label_col, most_labelled, id_col).orderBy(id_col, "text")
-    found = sample.select("text", "label").mapInPandas(_features, "label int, features array<int>, patterns array<boolean>").toPandas()
-    patterns = np.array(found["patterns"].tolist(), bool).reshape(len(found), len(PATTERNS))
-    weights, bias = learn([np.asarray(x, np.int64) for x in found["features"]], patterns, found["label"].to_numpy())
+    sample = labelled_sample(docs.select(F.col(id_col), text.alias("text")), labels, label_col, most_labelled, id_col)
+    found = spread(sample.select("text", "label")).mapInPandas(_features, "label int, features array<int>, patterns array<boolean>")
+    weights, bias = learn(materialize(found.withColumn("row", F.monotonically_increasing_id()), "labelled_features"))
     model = shared(docs, weights)
 
     @F.pandas_udf("double")
