@@ -15,6 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,9 @@ REMEMBERED = 500_000
 #: task; there are at most this many.  The others are looked up by a join.
 COMMON = 500_000
 CHUNK = 1 << 16
+TEXTS = 256  # texts split at once
 #: Weights are summed as whole multiples of this, in any order alike.
-GRAIN = 2.0**-20
+GRAIN = 2.0**-40
 #: The same for the logarithms of words' shares.
 FINE = 2.0**-32
 
@@ -45,49 +48,42 @@ def number_of(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "replace")) % VOCABULARY
 
 
-class Numbers:
-    """Word numbers of texts, in arrays of bounded length."""
-
-    def __init__(self):
-        self.known: dict[str, int] = {}
-
-    def _new(self, word: str) -> int:
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        n = self.known[word] = number_of(word)
-        return n
-
-    def of(self, texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(text's row, word, its four neighbours) of up to about CHUNK words."""
-        held, size = [], 0
-        edge = np.full(2, EDGE)
-        for row, text in enumerate(texts):
-            parts = text.split() if text else []
-            if not parts:
-                continue
-            get, new = self.known.get, self._new
-            unit = np.concatenate([edge, np.array([new(w) if (n := get(w)) is None else n for w in parts]), edge])
-            for k in range(0, len(parts), CHUNK):
-                end = min(k + CHUNK, len(parts))
-                near = np.stack([unit[k + 2 + d:end + 2 + d] for d in REACH], 1)
-                held.append((np.full(end - k, row), unit[k + 2:end + 2], near))
-                size += end - k
-                if size >= CHUNK:
-                    yield tuple(map(np.concatenate, zip(*held)))
-                    held, size = [], 0
-        if held:
-            yield tuple(map(np.concatenate, zip(*held)))
+def split_words(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
+    """(text's row, place in the list, distinct words) of every word, some
+    texts at a time."""
+    for start in range(0, len(texts), TEXTS):
+        parts = pc.utf8_split_whitespace(pa.array(texts.iloc[start:start + TEXTS], pa.string()))
+        row, word = pc.list_parent_indices(parts).to_numpy(), pc.list_flatten(parts)
+        real = pc.not_equal(word, "").to_numpy(zero_copy_only=False)
+        coded = word.filter(pa.array(real)).dictionary_encode()
+        yield row[real] + start, coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+
+
+def neighbours(row: np.ndarray, number: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """(which words, their four neighbours' numbers) of up to CHUNK words at a
+    time.  Edges stand between the words of different texts."""
+    if not len(row):
+        return
+    at = np.arange(len(row)) + 2 * (row - row[0] + 1)
+    line = np.full(at[-1] + 3, EDGE)
+    line[at] = number
+    for k in range(0, len(row), CHUNK):
+        yield slice(k, k + CHUNK), line[at[k:k + CHUNK, None] + np.array(REACH)]
+
+
+def numbers_of(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(number_of, words), np.int64, len(words))
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A task's words with their numbers and counts, in tables of bounded length."""
     def table() -> pd.DataFrame:
-        return pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "number": [number_of(w) for w in seen], "n": list(seen.values())})
+        return pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "number": numbers_of(list(seen)), "n": list(seen.values())})
 
     seen: Counter[str] = Counter()
     for batch in batches:
-        for text in batch["text"]:
-            seen.update(text.split() if text else ())
+        for _, code, words in split_words(batch["text"]):
+            seen.update(dict(zip(words, np.bincount(code, minlength=len(words)).tolist())))
             if len(seen) >= REMEMBERED:
                 yield table()
                 seen.clear()
@@ -108,7 +104,7 @@ class Model:
     def __init__(self, counts: np.ndarray, flat: np.ndarray | None = None):
         share = (counts + 0.5).reshape(GROUPS, GROUPS)
         self.group_bias = np.log(share.sum(1) / share.sum()).astype(np.float32)
-        self.word_bias = np.log(share / share.sum(1, keepdims=True)).astype(np.float32)
+        self.word_bias = np.log(share / share.sum(1, keepdims=True)).astype(np.float32).T.copy()
         rng, at = np.random.default_rng(2), 0
         self.weights = {}
         for name, shape in self.SHAPES.items():
@@ -122,14 +118,16 @@ class Model:
 
     def predict(self, near: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, ...]:
         """Logarithms of the weights of all groups, and of all places in the
-        given group, with the layers that they come from.  The largest is 0."""
+        given group, one word per column, with the layers that they come
+        from.  The largest is 0."""
         w = self.weights
         around = w["words"].take(near, axis=0)
         h = np.tanh(np.einsum("nkd,kd->nd", around, w["places"]))
         inside = h + w["group_in"].take(group, axis=0)
-        by_group, by_place = h @ w["group_out"] + self.group_bias, inside @ w["word_out"] + self.word_bias.take(group, axis=0)
+        by_group = w["group_out"].T @ h.T + self.group_bias[:, None]
+        by_place = w["word_out"].T @ inside.T + self.word_bias.take(group, axis=1)
         for x in (by_group, by_place):
-            x -= x.max(axis=1, keepdims=True)
+            x -= x.max(axis=0)
         return by_group, by_place, around, h, inside
 
     def score(self, word: np.ndarray, near: np.ndarray) -> np.ndarray:
@@ -139,7 +137,7 @@ class Model:
             group, place = np.divmod(word[k:k + BLOCK], GROUPS)
             rows = np.arange(len(group))
             by_group, by_place, *_ = self.predict(near[k:k + BLOCK], group)
-            out[k:k + BLOCK] = sum(x[rows, own] - np.log(np.exp(x).sum(axis=1)) for x, own in ((by_group, group), (by_place, place)))
+            out[k:k + BLOCK] = sum(x[own, rows] - np.log(np.exp(x).sum(axis=0)) for x, own in ((by_group, group), (by_place, place)))
         return out
 
     def step(self, word: np.ndarray, near: np.ndarray, squares: dict[str, np.ndarray], rate: float = 0.1) -> None:
@@ -149,14 +147,15 @@ class Model:
         by_group, by_place, around, h, inside = self.predict(near, group)
         for x, own in ((by_group, group), (by_place, place)):
             np.exp(x, out=x)
-            x /= x.sum(axis=1, keepdims=True)
-            x[rows, own] -= 1
-            x /= len(word)
-        back = by_place @ w["word_out"].T
-        inner = (back + by_group @ w["group_out"].T) * (1 - h * h)
-        slopes = {"group_out": h.T @ by_group, "word_out": inside.T @ by_place,
+            x *= 1 / (x.sum(axis=0) * len(word))
+            x[own, rows] -= 1 / len(word)
+        back = by_place.T @ w["word_out"].T
+        inner = (back + by_group.T @ w["group_out"].T) * (1 - h * h)
+        slopes = {"group_out": (by_group @ h).T, "word_out": (by_place @ inside).T,
                   "group_in": np.eye(GROUPS, dtype=np.float32).take(group, axis=0).T @ back,
                   "places": np.einsum("nkd,nd->kd", around, inner)}
+        # Numbers fit 16 bits, which sort much faster.
+        near = near.astype(np.uint16)
         order = np.argsort(near, axis=None, kind="stable")
         met = near.ravel().take(order)
         starts = np.flatnonzero(np.r_[True, met[1:] != met[:-1]])
@@ -170,28 +169,40 @@ class Model:
             w[name] -= rate * slope / (np.sqrt(squares[name]) + 1e-6)
 
 
-def train(docs: DataFrame, counts: np.ndarray, batch: int = 256) -> Model:
+def portion(weights: np.ndarray, seen: int, everything: int) -> np.ndarray:
+    """Weights learnt from `seen` of all words, as their part of the mean.
+
+    The parts of all tasks add up to the mean, however many words there are.
+    """
+    return np.rint(weights * (seen / max(everything, 1)) / GRAIN).astype(np.int64)
+
+
+def train(docs: DataFrame, counts: np.ndarray, least: int = 256, most: int = 2048) -> Model:
     """The network trained on all texts of docs (column text).
 
     counts: how often docs has each number.  Every task trains a copy that
     predicts each word of its own texts once, in random order, and the
-    copies' weights are averaged by the number of words each has seen.
+    copies' weights are averaged by the number of words each has seen.  Steps
+    take `least` words at first and `most` once many have been seen.
     """
 
     def fit(batches: Iterator[pd.DataFrame]) -> np.ndarray:
-        model, numbers, seen = Model(counts), Numbers(), 0
+        model, seen = Model(counts), 0
         squares = {k: np.full_like(w, 1e-8) for k, w in model.weights.items()}
         rng = np.random.default_rng(4)
         for rows in batches:
-            for _, word, near in numbers.of(rows["text"]):
-                order = rng.permutation(len(word))
-                for k in range(0, len(order), batch):
-                    model.step(word[order[k:k + batch]], near[order[k:k + batch]], squares)
-                seen += len(order)
-        return np.r_[np.rint(model.flat() / GRAIN) * seen, seen]
+            for row, code, words in split_words(rows["text"]):
+                number = numbers_of(words)[code]
+                for some, near in neighbours(row, number):
+                    word, order = number[some], rng.permutation(len(near))
+                    batch = min(most, max(least, seen // 64))
+                    for k in range(0, len(order), batch):
+                        model.step(word[order[k:k + batch]], near[order[k:k + batch]], squares)
+                    seen += len(near)
+        return portion(model.flat(), seen, everything)
 
-    total = summed_over_tasks(docs, fit)
-    return Model(counts, total[:-1] * GRAIN / total[-1] if total[-1] else None)
+    everything = int(counts.sum())
+    return Model(counts, summed_over_tasks(docs, fit) * GRAIN if everything else None)
 
 
 def score_likelihood(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -218,16 +229,18 @@ def score_likelihood(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     @F.pandas_udf("n_words long, log_likelihood double, rare array<string>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        numbers, model, share = Numbers(), trained(), known()
+        model, share = trained(), known()
         for texts in batches:
-            count, total, rare = np.zeros(len(texts), np.int64), np.zeros(len(texts)), []
-            for row, word, near in numbers.of(texts):
+            count, total, rare = np.zeros(len(texts), np.int64), np.zeros(len(texts)), [[] for _ in range(len(texts))]
+            for row, code, words in split_words(texts):
+                number = numbers_of(words)[code]
+                own = np.array([share.get(w, np.nan) for w in words])[code] if len(words) else np.zeros(0)
+                unknown = np.isnan(own)
+                for some, near in neighbours(row, number):
+                    total += np.bincount(row[some], model.score(number[some], near) + np.where(unknown[some], 0, own[some]), len(texts))
                 count += np.bincount(row, minlength=len(texts))
-                total += np.bincount(row, model.score(word, near), len(texts))
-            for row, text in enumerate(texts):
-                parts = text.split() if text else []
-                total[row] += sum(share.get(w, 0.0) for w in parts)
-                rare.append([w for w in parts if w not in share])
+                for at, k in zip(row[unknown].tolist(), code[unknown].tolist()):
+                    rare[at].append(words[k])
             yield pd.DataFrame({"n_words": count, "log_likelihood": total, "rare": rare})
 
     scored = materialize(spread(docs).withColumn("__score", score(text)).withColumn("__row", F.monotonically_increasing_id()), "scored")

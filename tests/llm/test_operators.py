@@ -257,3 +257,10 @@ def test_repeated_rows_are_kept(docs):
     assert simhash_groups(twice).count() == 240 and drop_near_duplicates(twice).count() == drop_near_duplicates(docs).count()
     assert dedup_lines(twice).selectExpr("sum(n_dropped)").first()[0] == 2 * dedup_lines(docs).selectExpr("sum(n_dropped)").first()[0]
     assert mix(twice).count() == 240 and assign_shards(twice, 3).count() == 240
+
+
+def test_learnt_weights_add_up_over_any_number_of_words():
+    weights, words = np.array([1.0, -37.5, 0.001]), 10**14
+    parts = [words // 2, words // 3, words - words // 2 - words // 3]
+    total = sum(language_model.portion(weights, seen, words) for seen in parts)
+    assert np.allclose(total * language_model.GRAIN, weights, atol=1e-9)
