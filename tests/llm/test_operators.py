@@ -189,6 +189,18 @@ def test_shards_are_balanced_and_gapless(docs, none):
     assert assign_shards(none, 4).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    rng = random.Random(9)
+    texts = [f"{i} {rng.random()}" for i in range(3000)] + [t for k in range(40) for t in ["x" * k * 7] * rng.randint(2, 90)] + ["long " * 20] * 1500
+    got = assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 6).toPandas()
+    share, size = got["size"].sum() / 6, got.groupby("print")["size"].sum()
+    assert (size > share).sum() == 1
+    assert (got.groupby("print")["shard"].nunique()[size <= share] == 1).all()
+    by = got.groupby("shard")["size"].sum()
+    assert len(by) == 6 and (by / share - 1).abs().max() < 0.02
+    assert (got.groupby("shard")["slot"].agg(lambda s: sorted(s) == list(range(len(s))))).all()
+
+
 def test_pieces_equal_the_library_and_restore_the_text(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
