@@ -23,7 +23,7 @@ BINS = 1 << 16
 
 
 def targets(sources: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: float = 3.0) -> DataFrame:
-    """`sources` (source, source_size) with the words each is to give: target.
+    """`sources` (source, source_size, ...) with the words each is to give: target.
 
     Sources in code point order, null last, weigh `weights` in turn.  Their
     shares make up the size of all sources.  No target exceeds `most_copies`
@@ -45,7 +45,16 @@ def targets(sources: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copie
     # The first source in this order that stays below its limit sets the rate.
     rated = weighed.withColumn("rate", rate).withColumn("limit", limit)
     free = F.min(F.when(F.col("rate") * F.col("weight") <= F.col("limit"), F.struct((F.col("limit") / F.col("weight")).alias("at"), "rate"))).over(everything)
-    return rated.withColumn("free", free["rate"]).select("source", "source_size", F.least("limit", F.coalesce(F.col("free") * F.col("weight"), F.col("limit"))).alias("target"))
+    return rated.withColumn("free", free["rate"]).select(*sources.columns, F.least("limit", F.coalesce(F.col("free") * F.col("weight"), F.col("limit"))).alias("target"))
+
+
+def own_chance() -> Column:
+    """A document's inclusion chance for the part of a copy that is left to draw.
+
+    A document k times as long as its source's mean counts as k documents, any
+    of which would bring it in, so one without words has no chance.
+    """
+    return 1 - F.pow(1 - F.col("chance"), F.col("size") * F.col("documents") / F.col("source_size"))
 
 
 def _rank(chance: Column, seed: int) -> Column:
@@ -60,7 +69,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     """(id, print, size, source, source_size, target, copies) per row of docs:
     how often the mix takes each document.
 
-    size is the text's number of words, 0 if null.  Each source's taken words
+    size is the text's number of words, 0 if null.  Long documents are likelier
+    to be drawn than short ones, see own_chance().  Each source's taken words
     come as near to its target as whole documents allow.  A null source is a
     source of its own.  Repeated rows are taken or left together, and the same
     rows give the same mix on every run.  print identifies the text.
@@ -71,12 +81,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     """
     rows = materialize(docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text_col).alias("print"),
                                    word_count(F.col(text_col)).alias("size"), F.col(source_col).cast("string").alias("source")), "sizes")
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     goal = materialize(targets(sizes, weights, most_copies).withColumn("whole", F.floor(share)).withColumn("chance", share - F.floor(share)), "targets")
     goal = goal.withColumnRenamed("source", "of")
     drawn = (rows.join(goal, F.col("source").eqNullSafe(F.col("of")))
-             .withColumn("rank", F.when(F.col("chance") > 0, _rank(F.col("chance"), seed)).otherwise(2.0))
+             .withColumn("rank", F.when(F.col("chance") > 0, _rank(own_chance(), seed)).otherwise(2.0))
              .withColumn("bin", F.least(F.floor(F.col("rank") * BINS), F.lit(BINS)).cast("int"))
              .withColumn("wanted", F.col("chance") * F.col("source_size")))
     bins = drawn.where("chance > 0").groupBy("of", "bin", "wanted").agg(F.sum("size").alias("words"))
@@ -106,7 +116,11 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The rows of docs as often as the mix takes them, with their columns."""
+    """The rows of docs as often as the mix takes them, with their columns.
+
+    Null ids, texts and sources are values of their own.  Equal rows are taken
+    equally often; no other ties occur.  See mix().
+    """
     taken = mix(docs, id_col, text_col, source_col, **options).where("copies > 0")
     taken = taken.select(F.coalesce("id", F.lit(NO_ID)).alias("__id"), F.col("print").alias("__print"), F.col("source").alias("__source"), F.col("copies").alias("__copies")).distinct()
     same = ((F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)) == F.col("__id")) & (F.xxhash64(text_col) == F.col("__print"))

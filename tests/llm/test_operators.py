@@ -181,6 +181,20 @@ def test_mix_meets_targets(docs, rows, none):
     assert mix(none).count() == 0
 
 
+def test_documents_are_drawn_by_their_own_odds(spark):
+    # Two sources of equal weight: a is to give half of what it has, b more.
+    texts = [(i, "w " * (1, 2, 6)[i % 3], "a") for i in range(6000)] + [(6000 + i, "w " * 3, "b") for i in range(2000)]
+    got = mix(spark.createDataFrame(texts, "doc_id long, text string, source string"), weights=(1, 1)).toPandas()
+    a = got[got.source == "a"]
+    part = a["target"].iloc[0] / a["source_size"].iloc[0]
+    drawn = a.groupby("size")["copies"].mean()
+    # Odds over a common factor: that of the longest two follow the formula.
+    odds = {size: (1 - (1 - part) ** (size / 3)) / (1 - part) ** (size / 3) for size in (1, 2, 6)}
+    ratio = lambda x, y: drawn[x] / (1 - drawn[x]) / (drawn[y] / (1 - drawn[y]))
+    assert 0 < part < 1 and drawn[1] < drawn[2] < drawn[6]
+    assert np.isclose(ratio(6, 2), odds[6] / odds[2], rtol=0.35) and np.isclose(ratio(2, 1), odds[2] / odds[1], rtol=0.35)
+
+
 def test_shards_are_balanced_and_gapless(docs, none):
     got = assign_shards(docs.where("length(text) < 10000 or text is null"), 4).toPandas()
     by = got.groupby("shard").agg(size=("size", "sum"), rows=("slot", "count"), last=("slot", "max"), slots=("slot", "nunique"))
