@@ -92,6 +92,15 @@ def merge_aggregates(name: str, columns: list[str]) -> list:
     return [F.sum(c).alias(c) for c in columns]
 
 
+def fold_aggregates(name: str, columns: list[str]) -> list:
+    """Aggregates that make one partial result of several, to be merged again."""
+    if name in ("saaf", "power"):
+        return [F.struct(F.sum(F.col(c)["total"]).alias("total"), F.sum(F.col(c)["n"]).alias("n")).alias(c) for c in columns]
+    if name == "ltdata":
+        return [F.max("_latest").alias("_latest"), F.min("_first").alias("_first"), F.max("_last").alias("_last")]
+    return [F.sum(c).alias(c) for c in columns]
+
+
 def aggregate_source(name: str, df: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """(keys, bucket_ms, aggregates) over the occupied buckets of a source."""
     rows = usable_rows(name, df).withColumn("bucket_ms", bucket_column(name, cfg))

@@ -11,7 +11,8 @@ import pytest
 from telegrid.plans import feature_jobs
 from telegrid.plans.features import to_output
 from telegrid.sources.telemetry import TIME_COLUMN
-from telegrid.streaming.buckets import current_frame, run_to_end, start_bucket_stream
+from telegrid.streaming import buckets
+from telegrid.streaming.buckets import current_buckets, current_frame, run_to_end, start_bucket_stream
 
 from .compare import assert_same_rows
 
@@ -55,3 +56,28 @@ def test_stream_with_restart_equals_batch(spark, request, folder, scratch_dir, n
     got = to_output(current_frame(spark, name, folder))
     expected = BATCH[name](spark, scratch_dir).toPandas()
     assert_same_rows(got, expected, key=["craft_id", "bucket_start"])
+
+
+@pytest.mark.parametrize("name", ["dmop", "ltdata", "power"])
+def test_history_is_folded_and_survives_a_stop_while_folding(spark, sf001, scratch_dir, monkeypatch, name):
+    table = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
+    pq.write_table(table, os.path.join(scratch_dir, f"{name}.parquet"))
+    landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    os.makedirs(landing)
+    size = table.num_rows // 10 + 1
+    start = lambda: run_to_end(start_bucket_stream(spark, name, landing, state, max_files_per_trigger=1, fold_every=3))
+    files = []
+    for i in range(10):
+        pq.write_table(table.slice(i * size, size), os.path.join(landing, f"part-{i}.parquet"))
+        if i == 5:
+            # The job stops after the snapshot is written and before its mark.
+            with monkeypatch.context() as m:
+                m.setattr(buckets, "mark_snapshot", lambda *_: 1 / 0)
+                with pytest.raises(Exception):
+                    start()
+            before = current_buckets(spark, name, state).count()
+        start()
+        files.append(len({os.path.dirname(f) for f in current_buckets(spark, name, state).inputFiles()}))
+    # At most one snapshot and the two batches after it are read.
+    assert files == [1, 2, 1, 2, 3, 1, 2, 3, 1, 2] and before > 0
+    assert_same_rows(to_output(current_frame(spark, name, state)), BATCH[name](spark, scratch_dir).toPandas(), key=["craft_id", "bucket_start"])
