@@ -13,7 +13,7 @@ from ..functions.time import from_epoch_ms, to_epoch_ms
 from ..operators.drift import distribution_distance
 from ..operators.episodes import outlier_runs, standing_out
 from ..operators.intervals import merge_intervals, within_intervals
-from ..operators.linear import LinearModel, fit_linear
+from ..operators.linear import LinearModel, fit_linear, gauge, product_sums, solve
 from ..session import materialize, run_folder
 from ..sources.telemetry import read_table, training_cut
 from . import features as fx
@@ -64,6 +64,29 @@ def fleet_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*K, from_epoch_ms("bucket_ms").alias("bucket_start"), "predicted_value", "actual")
 
 
+def feature_source_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much larger the fleet model's errors are without each source.
+
+    The products of all columns are added up once; each model takes its part
+    of them, so leaving a source out costs no further pass over the rows.
+    """
+    energy = DEFAULT.energy_columns  # made of angles and distances, so it goes with either
+    source_columns = {
+        "saaf": [*DEFAULT.angles, *energy], "dmop": [*DEFAULT.command_groups, *DEFAULT.pair_columns],
+        "evtf": DEFAULT.event_keywords, "ftl": DEFAULT.pointing_columns, "ltdata": [*DEFAULT.context_columns, *energy]}
+    train = materialize(build_training_features(spark, data_dir), "training_features")
+    by = gauge(train, [*FEATURES, DEFAULT.target])
+    sums = product_sums(train, by)
+    fit = lambda without=(): solve(sums, by, [f for f in FEATURES if f not in without], DEFAULT.target).value()
+
+    features, actual = read_test_period(spark, data_dir)
+    rows = features.withColumn("bucket_ms", to_epoch_ms("bucket_start")).join(actual, [*K, "bucket_ms"])
+    rmse = lambda value: F.sqrt(F.avg(F.pow(value - F.col("actual"), 2)))
+    errors = rows.groupBy(*K).agg(F.count("*").alias("n_scored"), rmse(fit()).alias("rmse_all"), *(rmse(fit(c)).alias(s) for s, c in source_columns.items()))
+    return errors.select(*K, "n_scored", "rmse_all", F.inline(F.array(*(F.struct(F.lit(s).alias("source"), F.col(s).alias("rmse_without")) for s in source_columns)))).select(
+        *K, "source", "n_scored", "rmse_all", "rmse_without")
+
+
 def find_power_anomalies(scored: DataFrame, features: DataFrame) -> DataFrame:
     """Stretches in which power departs from its prediction, each with the
     activity that stands out.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from telegrid.config import DEFAULT
 from telegrid.operators.drift import distribution_distance
 from telegrid.operators.episodes import outlier_runs, standing_out
-from telegrid.operators.linear import LinearModel, fit_linear
+from telegrid.operators.linear import LinearModel, fit_linear, gauge, product_sums, solve
 from telegrid.plans import feature_jobs, fleet_jobs, fleet_sql
 
 from .compare import assert_same_rows, duck
@@ -114,3 +114,11 @@ def test_errors_per_day_and_craft(spark):
     craft = pytest.approx(math.sqrt((4 + 0 + 9) / 3))
     day = lambda d: dt.date(2024, 1, d)
     assert got == [(1, day(1), 3, 2, pytest.approx(math.sqrt(2)), 1.0, craft), (1, day(2), 2, 1, 3.0, -3.0, craft), (1, day(3), 1, 0, None, None, craft)]
+
+
+def test_models_of_fewer_columns_come_from_the_same_sums(spark):
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame([tuple(map(float, r)) for r in rng.normal(size=(200, 4)) @ rng.normal(size=(4, 4)) + 5], "a double, b double, c double, y double")
+    by = gauge(rows, ["a", "b", "c", "y"])
+    part, alone = solve(product_sums(rows, by), by, ["c", "a"], "y"), fit_linear(rows, ["c", "a"], "y")
+    assert np.allclose(part.weights, alone.weights) and np.allclose(part.means, alone.means) and np.isclose(part.intercept, alone.intercept)
