@@ -3,17 +3,19 @@ what its errors, the commands and the pointing say about power."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..config import DEFAULT
+from ..config import CHUNK_MS, DEFAULT
 from ..functions.encode import nan_to_null
 from ..functions.time import from_epoch_ms, to_epoch_ms
+from ..operators.backtest import models_before, value_of
 from ..operators.drift import distribution_distance
 from ..operators.episodes import outlier_runs, standing_out
 from ..operators.intervals import merge_intervals, within_intervals
-from ..operators.linear import LinearModel, fit_linear, gauge, product_sums, solve
+from ..operators.linear import Gauge, LinearModel, fit_linear, gauge, product_sums, solve
 from ..session import materialize, run_folder
 from ..sources.telemetry import read_table, training_cut
 from . import features as fx
@@ -87,6 +89,35 @@ def feature_source_value(spark: SparkSession, data_dir: str) -> DataFrame:
         *K, "source", "n_scored", "rmse_all", "rmse_without")
 
 
+def backtest_power_model(features: DataFrame, actual: DataFrame) -> DataFrame:
+    """(keys, day, n_fitted, n_scored, rmse, bias): errors of a fleet model
+    that is refitted before every UTC day from what was measured until then.
+
+    `features` is a feature table and `actual` its measured_power(); buckets
+    without a measurement take no part.  Columns are centred by the features
+    of all days, but the target by its first day, so that no later power value
+    touches an earlier day's result.
+    """
+    rows = features.select(*K, *FEATURES, to_epoch_ms("bucket_start").alias("bucket_ms")).join(actual, [*K, "bucket_ms"])
+    rows = materialize(rows.withColumn("day_no", F.expr(f"bucket_ms div {CHUNK_MS}")), "backtest_rows")
+    by, first = gauge(rows, FEATURES), rows.where(F.col("day_no") == rows.agg(F.min("day_no")).first()[0])
+    power = gauge(first, ["actual"])
+    by = Gauge((*by.columns, "actual"), np.r_[by.centre, power.centre], np.r_[by.scale, power.scale])
+    models = materialize(models_before(rows, "day_no", by, FEATURES, "actual"), "daily_models")
+    scored = rows.join(models, "day_no").select(*K, "day_no", "n_fitted", (value_of(by, FEATURES) - F.col("actual")).alias("miss"))
+    errors = scored.groupBy(*K, "day_no", "n_fitted").agg(
+        F.count("*").alias("n_scored"), F.sqrt(F.avg(F.col("miss") * F.col("miss"))).alias("rmse"), F.avg("miss").alias("bias"))
+    return errors.select(*K, F.date_from_unix_date(F.col("day_no").cast("int")).alias("day"), "n_fitted", "n_scored", "rmse", "bias")
+
+
+def power_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the fleet model on each training day when it knows only the
+    days before."""
+    power = read_table(spark, data_dir, "power")
+    cut = training_cut(power)
+    return backtest_power_model(build_training_features(spark, data_dir, cut), measured_power(power.where(F.col("ut_ms") < cut)))
+
+
 def find_power_anomalies(scored: DataFrame, features: DataFrame) -> DataFrame:
     """Stretches in which power departs from its prediction, each with the
     activity that stands out.

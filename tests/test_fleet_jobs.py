@@ -122,3 +122,38 @@ def test_models_of_fewer_columns_come_from_the_same_sums(spark):
     by = gauge(rows, ["a", "b", "c", "y"])
     part, alone = solve(product_sums(rows, by), by, ["c", "a"], "y"), fit_linear(rows, ["c", "a"], "y")
     assert np.allclose(part.weights, alone.weights) and np.allclose(part.means, alone.means) and np.isclose(part.intercept, alone.intercept)
+
+
+def test_each_day_is_predicted_from_the_days_before(spark):
+    rng = np.random.default_rng(6)
+    start, day = 1_704_067_200_000, 24 * 60 * MINUTE
+    # Made-up rows: "a" is the same until day 3, day 2 has no measurement.
+    used, at = ["AAAA", "sunmars_km"], []
+    for d in range(6):
+        for craft in (1, 2):
+            at += [(craft, d, start + d * day + i * BUCKET, float(rng.integers(0, 5)) if d > 3 else 2.0, 2e8 + 1e4 * d + 10 * rng.normal()) for i in range(5)]
+    power = [None if d == 2 else 3 * a + (far - 2e8) / 1e4 + rng.normal() for _, d, _, a, far in at]
+    others = [F.lit(0).alias(c) for c in fleet_jobs.FEATURES if c not in used]
+    rows = spark.createDataFrame([(c, ms, a, far) for c, _, ms, a, far in at], "craft_id long, ms long, AAAA double, sunmars_km double")
+    features = rows.select("craft_id", fleet_jobs.from_epoch_ms("ms").alias("bucket_start"), *used, *others)
+
+    def run(power):
+        readings = spark.createDataFrame([(r[0], r[2], p) for r, p in zip(at, power)], "craft_id long, ut_ms long, NPWD2372 double")
+        found = fleet_jobs.backtest_power_model(features, fleet_jobs.measured_power(readings)).collect()
+        return {(r.craft_id, (r.day - dt.date(2024, 1, 1)).days): (r.n_fitted, r.n_scored, r.rmse, r.bias) for r in found}
+
+    got = run(power)
+    assert set(got) == {(c, d) for c in (1, 2) for d in (1, 3, 4, 5)}
+    x, y = np.array([r[3:] for r in at]), np.array([np.nan if p is None else p for p in power])
+    days, crafts = np.array([r[1] for r in at]), np.array([r[0] for r in at])
+    for (craft, d), (n_fitted, n_scored, rmse, bias) in got.items():
+        before, now = (days < d) & ~np.isnan(y), (days == d) & (crafts == craft)
+        mean, scale = x[before].mean(axis=0), x[before].std(axis=0)
+        z = lambda part: (x[part] - mean) / np.where(scale > 0, scale, 1)
+        inner = z(before).T @ z(before) / before.sum() + np.eye(2)
+        weights = np.linalg.solve(inner, z(before).T @ (y[before] - y[before].mean()) / before.sum())
+        miss = y[before].mean() + z(now) @ weights - y[now]
+        assert (n_fitted, n_scored) == (before.sum(), 5)
+        assert (rmse, bias) == (pytest.approx(math.sqrt((miss**2).mean())), pytest.approx(miss.mean()))
+    later = run([p and p + 50 * (r[1] == 4) for r, p in zip(at, power)])
+    assert all(later[k] == pytest.approx(got[k], rel=1e-12) for k in got if k[1] < 4) and later[1, 5] != got[1, 5]
