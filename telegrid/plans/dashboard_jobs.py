@@ -28,10 +28,9 @@ COMMANDS = DEFAULT.command_slice()
 
 def feature_table(spark: SparkSession, data_dir: str, columns: Sequence[str], features: DataFrame | None = None) -> DataFrame:
     """The given columns of the stored feature table, or of one built now."""
-    wanted = [*K, "bucket_start", *columns]
     if features is not None:
-        return features.select(*wanted)
-    return materialize(build_training_features(spark, data_dir).select(*wanted), "features")
+        return features.select(*K, "bucket_start", *columns)
+    return materialize(build_training_features(spark, data_dir, columns=columns), "features")
 
 
 def date_range(features: DataFrame, start_date: dt.date | None, end_date: dt.date | None) -> tuple[dt.date, dt.date]:

@@ -6,6 +6,7 @@ Each function takes (spark, data_dir), reads the raw tables it needs from
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,11 +108,13 @@ def count_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("source", "period", from_epoch_ms(F.lit(cut)).alias("cut_time"), "n_rows")
 
 
-def build_training_features(spark: SparkSession, data_dir: str, cut_ms: int | None = None) -> DataFrame:
-    """The labelled feature table of the training period (before the cut)."""
+def build_training_features(spark: SparkSession, data_dir: str, cut_ms: int | None = None,
+                            columns: Sequence[str] | None = None) -> DataFrame:
+    """The labelled feature table of the training period (before the cut), or
+    only the given columns of it."""
     sources = read_sources(spark, data_dir)
     cut = training_cut(sources["power"]) if cut_ms is None else cut_ms
-    return fx.build_features(split_period(sources, cut, "train"), DEFAULT, with_target=True)
+    return fx.build_features(split_period(sources, cut, "train"), DEFAULT, with_target=True, columns=columns)
 
 
 def build_test_features(spark: SparkSession, data_dir: str, cut_ms: int | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ bucket repeats an earlier energy value rather than recomputing it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -180,14 +182,16 @@ def power_target(power: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
 
 
 def build_features(sources: dict[str, DataFrame], cfg: FeatureConfig = DEFAULT,
-                   with_target: bool = True) -> DataFrame:
+                   with_target: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """The wide, gap-free feature table: keys, bucket_start, then the layout.
 
     `sources` maps table names to raw DataFrames (already cut to a period).
-    Without the target (test period) the power table is not read.
+    Without the target (test period) the power table is not read.  With
+    `columns`, only those of the layout are filled and returned; the buckets
+    stay the same.
     """
     names = ["saaf", "dmop", "evtf", "ftl", "ltdata"] + (["power"] if with_target else [])
-    return assemble_features(source_frames(sources, names, cfg), cfg, with_target)
+    return assemble_features(source_frames(sources, names, cfg), cfg, with_target, columns)
 
 
 def source_frames(sources: dict[str, DataFrame], names, cfg: FeatureConfig = DEFAULT) -> dict[str, DataFrame]:
@@ -198,9 +202,10 @@ def source_frames(sources: dict[str, DataFrame], names, cfg: FeatureConfig = DEF
 
 
 def assemble_features(frames: dict[str, DataFrame], cfg: FeatureConfig = DEFAULT,
-                      with_target: bool = True) -> DataFrame:
+                      with_target: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """Align finished per-source frames, derive energy and fill forward."""
     keys = list(cfg.keys)
+    wanted = cfg.feature_columns(with_target) if columns is None else list(columns)
     frames = dict(frames)
     frames["dmop"] = with_pair_flags(frames["dmop"], cfg)
     order = ["saaf", "dmop", "evtf", "ftl", "ltdata"] + (["power"] if with_target else [])
@@ -220,23 +225,24 @@ def assemble_features(frames: dict[str, DataFrame], cfg: FeatureConfig = DEFAULT
         "_evt": list(cfg.event_keywords),
         "_pt": list(cfg.pointing_columns),
     }
+    groups = {g: kept for g, cols in groups.items() if (kept := [c for c in cols if c in wanted])}
+    singles = [c for c in (*cfg.angles, *cfg.energy_columns, *cfg.context_columns, cfg.target) if c in wanted]
     packed = aligned.select(
         *keys, "bucket_ms", CHUNK,
-        *cfg.angles, *cfg.energy_columns, *cfg.context_columns,
-        *([cfg.target] if with_target else []),
+        *singles,
         *[F.when(F.col(cols[0]).isNotNull(), F.struct(*cols)).alias(g) for g, cols in groups.items()],
     )
-    singles = [*cfg.angles, *cfg.energy_columns, *cfg.context_columns, *([cfg.target] if with_target else [])]
-    # The fill reads its input twice: for the rows and for the day summaries.
-    packed = materialize(packed, "aligned")
-    filled = forward_fill(packed, [*singles, *groups], keys, "bucket_ms", cfg.chunk_ms)
+    filled = packed
+    if wanted:
+        # The fill reads its input twice: for the rows and for the day summaries.
+        filled = forward_fill(materialize(packed, "aligned"), [*singles, *groups], keys, "bucket_ms", cfg.chunk_ms)
     where = {c: F.col(c) for c in singles}
     for g, cols in groups.items():
         where.update({c: F.col(g)[c] for c in cols})
     return filled.select(
         *keys,
         from_epoch_ms("bucket_ms").alias("bucket_start"),
-        *[F.coalesce(where[c], F.lit(0)).alias(c) for c in cfg.feature_columns(with_target)],
+        *[F.coalesce(where[c], F.lit(0)).alias(c) for c in wanted],
     )
 
 
