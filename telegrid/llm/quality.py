@@ -111,8 +111,11 @@ class Network:
     temperature: float = 1.0
 
     def margin(self, x: np.ndarray) -> np.ndarray:
+        # Matrix products round a row by its place among the others; equal
+        # texts must get equal scores.
         w1, b1, w2, b2 = self.layers
-        return np.tanh((x - self.mean) / self.scale @ w1 + b1) @ w2 + b2[0]
+        hidden = np.tanh(np.einsum("nd,dh->nh", (x - self.mean) / self.scale, w1) + b1)
+        return np.einsum("nh,h->n", hidden, w2) + b2[0]
 
     def probability(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.margin(x) / self.temperature, -30, 30)))
