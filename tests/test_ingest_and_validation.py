@@ -1,7 +1,9 @@
 import csv
 import os
+import threading
 
 from telegrid.plans import validation
+from telegrid.sources import tables
 from telegrid.sources.csv_files import read_csv_files, read_headers
 from telegrid.sources.tables import ingest
 
@@ -77,3 +79,10 @@ def test_table_without_a_readable_file_keeps_its_rows(spark, scratch_dir):
     gone = [os.path.join(scratch_dir, "gone.csv")]
     assert ingest(spark, {"t": gone}, store) == {"t": {"missing": gone, "written": False}}
     assert [r.x for r in spark.read.parquet(f"{store}/t").collect()] == [1]
+
+
+def test_delivered_tables_are_loaded_at_the_same_time(monkeypatch):
+    met = threading.Barrier(3)
+    monkeypatch.setattr(tables, "read_csv_files", lambda spark, paths: (met.wait(20), (None, paths))[1])
+    report = tables.ingest(None, {t: [f"{t}.csv"] for t in "abc"}, "store")
+    assert report == {t: {"missing": [f"{t}.csv"], "written": False} for t in "abc"}
